@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.session import checkpoint_root
+
 DEFAULT_VOCABULARY_LIMIT = 10_000
 BROADCAST_CODES_LIMIT = 1_000_000
 
@@ -52,6 +54,7 @@ def one_hot_vector(value: str | Column, vocab: list[str]) -> list[Column]:
 def ordinal_codes(df: DataFrame, column: str, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Dimension table (value, code) of the dense code-point rank of each
     distinct value, and the number of distinct values."""
+    checkpoint_root(df.sparkSession)
     distinct = df.select(F.col(column).alias("value")).distinct()
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     ranged = (distinct.repartitionByRange(parts, "value")
