@@ -108,6 +108,7 @@ class PreparedCatalog:
     genres: list[str]
     cleaned: DataFrame = field(repr=False, default=None)
     unscaled: DataFrame = field(repr=False, default=None)
+    full: DataFrame = field(repr=False, default=None)
 
 
 def prepare(raw: DataFrame, approximate_fences: bool = False, scale: bool = True) -> PreparedCatalog:
@@ -125,8 +126,9 @@ def prepare(raw: DataFrame, approximate_fences: bool = False, scale: bool = True
     unscaled = out
     if scale:
         out = standardize(out, moments)
-    frame = out.select("film_id", *SCALED, "genre_onehot", "label")
-    return PreparedCatalog(frame, medians, fences, moments, genres, cleaned, unscaled)
+    full = out.select("film_id", *SCALED, "genre", "genre_onehot", "label")
+    frame = full.drop("genre")
+    return PreparedCatalog(frame, medians, fences, moments, genres, cleaned, unscaled, full)
 
 
 def prepare_catalog_frame(spark: SparkSession, data_dir: str, **kw) -> PreparedCatalog:

@@ -15,12 +15,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_LOCAL_FOLDER_KEY = "tabflow.local.work.dir"
 
 
 def build_session(app_name: str = "tabflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``checkpoint_dir`` is used only when given; on a cluster it is normally
+    set by the cluster's own configuration.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -45,25 +52,25 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, models and checkpoints.
 
-    Uses the session's ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint folder).  When neither is set and the session runs in local
-    mode, a private folder is created and registered as the checkpoint
-    folder; on a cluster an unset value is an error, because a machine-local
-    folder would not be visible to the executors.
+    Uses the session's ``spark.checkpoint.dir``.  When it is unset and the
+    session runs in local mode, a private folder is created and registered;
+    on a cluster an unset value is an error, because a machine-local folder
+    would not be visible to the executors.  The folder is also registered as
+    the SparkContext's checkpoint folder for ``DataFrame.checkpoint``.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get(_CHECKPOINT_KEY, None)
+    root = (spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+            or spark.conf.get(_LOCAL_FOLDER_KEY, None))
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by "
                 "the driver and all executors")
         root = tempfile.mkdtemp(prefix="tabflow-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        spark.conf.set(_LOCAL_FOLDER_KEY, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -20,11 +20,8 @@ TABLES = ["film_catalog", "film_sample", "score_requests", "model_predictions",
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tabflow-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="tabflow-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    session = build_session("tabflow-tests", master="local[4]", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="tabflow-test-"))
     yield session
 
 
