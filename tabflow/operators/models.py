@@ -83,11 +83,13 @@ class BalancedClassifier(Estimator):
                 regParam=1.0 / (self.getOrDefault(self.C) * total_weight), weightCol="weight")
         if family == "Decision Tree":
             return DecisionTreeClassifier(maxDepth=self.getOrDefault(self.maxDepth), impurity="gini",
-                                          maxBins=MAX_BINS, seed=seed, weightCol="weight")
+                                          maxBins=MAX_BINS, cacheNodeIds=True,
+                                          seed=seed, weightCol="weight")
         subset = str(max(1, math.floor(math.sqrt(self.getOrDefault(self.numFeatures)))))
         return RandomForestClassifier(numTrees=self.getOrDefault(self.numTrees),
                                       maxDepth=self.getOrDefault(self.maxDepth), impurity="gini",
                                       featureSubsetStrategy=subset, bootstrap=True, maxBins=MAX_BINS,
+                                      cacheNodeIds=True,
                                       seed=seed, weightCol="weight")
 
     def _fit(self, dataset: DataFrame):

@@ -19,6 +19,7 @@ the largest remainders, ties to the lower class code.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,7 +77,8 @@ def split_quotas(counts: dict[int, int], test_fraction: float = 0.2) -> dict[int
     n = sum(counts.values())
     if n == 0:
         return {c: 0 for c in counts}
-    total = math.ceil(test_fraction * n)
+    share = Fraction(test_fraction).limit_denominator(1_000_000)
+    total = -(-n * share.numerator // share.denominator)
     quota = {c: (total * k) // n for c, k in counts.items()}
     left = total - sum(quota.values())
     remainders = sorted(counts, key=lambda c: (-((total * counts[c]) % n), c))

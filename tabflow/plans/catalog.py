@@ -20,6 +20,7 @@ cached stage; only these statistics reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -266,35 +267,65 @@ def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_catalog_frame(spark, data_dir, approximate_fences=True).frame
 
 
-# DuckDB check of the flagship query: main genre by class after cleaning.
-GENRE_CLASS_COUNTS_SQL = """
-WITH base AS (
-  SELECT budget, revenue, release_date,
-         CASE WHEN json_valid(replace(genres, '''', '"')) AND rtrim(genres) LIKE '%]'
-                   AND json_type(json_extract(replace(genres, '''', '"'), '$[0]')) = 'OBJECT'
-                   AND json_type(json_extract(replace(genres, '''', '"'), '$[0].name')) = 'VARCHAR'
-              THEN json_extract_string(replace(genres, '''', '"'), '$[0].name') ELSE 'Unknown' END AS genre,
-         regexp_extract(trim(release_date), '^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?$', ['y', 'm', 'd']) AS p
-  FROM film_catalog
-  WHERE budget > 0 AND revenue > 0
-), dated AS (
-  SELECT *, CASE WHEN p.y <> '' AND CAST(p.y AS INT) >= 1 AND
-                      try_cast(p.y || '-' || lpad(CASE WHEN p.m = '' THEN '1' ELSE p.m END, 2, '0') || '-' ||
-                               lpad(CASE WHEN p.d = '' THEN '1' ELSE p.d END, 2, '0') AS DATE) IS NOT NULL
-                 THEN CAST(p.y AS INT) END AS year,
-         CAST(revenue AS DOUBLE) / CAST(budget AS DOUBLE) AS roi
-  FROM base WHERE genre <> 'Unknown' AND release_date IS NOT NULL
-), s5 AS (SELECT * FROM dated WHERE year IS NOT NULL),
-q AS (
-  SELECT quantile_cont(roi, 0.25) AS r1, quantile_cont(roi, 0.75) AS r3,
-         quantile_cont(CAST(budget AS DOUBLE), 0.25) AS b1, quantile_cont(CAST(budget AS DOUBLE), 0.75) AS b3,
-         quantile_cont(CAST(revenue AS DOUBLE), 0.25) AS v1, quantile_cont(CAST(revenue AS DOUBLE), 0.75) AS v3 FROM s5
-)
-SELECT genre, CASE WHEN roi > 2 THEN 'Hit' WHEN roi >= 1 THEN 'Average' ELSE 'Flop' END AS class,
+# DuckDB statements of what the catalog queries return, built on the stage
+# views of catalog_stages.sql.
+CATALOG_STAGES_SQL = (Path(__file__).with_name("catalog_stages.sql")).read_text()
+
+GENRE_CLASS_COUNTS_SQL = CATALOG_STAGES_SQL + """
+SELECT genre, CASE label WHEN 2 THEN 'Hit' WHEN 0 THEN 'Average' ELSE 'Flop' END AS class,
        CAST(COUNT(*) AS BIGINT) AS rows
-FROM s5, q
-WHERE NOT (roi < r1 - 1.5 * (r3 - r1) OR roi > r3 + 1.5 * (r3 - r1)
-        OR budget < b1 - 1.5 * (b3 - b1) OR budget > b3 + 1.5 * (b3 - b1)
-        OR revenue < v1 - 1.5 * (v3 - v1) OR revenue > v3 + 1.5 * (v3 - v1))
-GROUP BY 1, 2
+FROM s6 GROUP BY 1, 2
+"""
+
+FILTER_FUNNEL_SQL = CATALOG_STAGES_SQL + """
+SELECT * FROM (VALUES
+  (1, 'loaded', (SELECT COUNT(*) FROM sel)),
+  (2, 'positive_money', (SELECT COUNT(*) FROM s2)),
+  (3, 'known_genre', (SELECT COUNT(*) FROM s2 WHERE genre <> 'Unknown')),
+  (4, 'has_release_date', (SELECT COUNT(*) FROM s2 WHERE genre <> 'Unknown' AND release_date IS NOT NULL)),
+  (5, 'has_year', (SELECT COUNT(*) FROM s5)),
+  (6, 'without_outliers', (SELECT COUNT(*) FROM s6))) t(step_no, step, rows)
+"""
+
+FIRST_GENRE_SQL = CATALOG_STAGES_SQL + "SELECT film_id, genre FROM sel"
+
+RELEASE_YEAR_SQL = CATALOG_STAGES_SQL + "SELECT film_id, release_date, year FROM yr"
+
+MIN_ROWS_CHECK_SQL = CATALOG_STAGES_SQL + """
+SELECT CAST(COUNT(*) AS BIGINT) AS rows, COUNT(*) >= 1000 AS enough FROM s6
+"""
+
+GENRE_VOCABULARY_DRIFT_SQL = CATALOG_STAGES_SQL + """
+, counts AS (SELECT genre, COUNT(*) AS rows FROM sel WHERE genre <> 'Unknown' GROUP BY genre)
+SELECT genre, CAST(rows AS BIGINT) AS rows, round(rows / (SELECT SUM(rows) FROM counts), 4) AS share
+FROM counts WHERE genre NOT IN (SELECT genre FROM genre_vocabulary)
+"""
+
+FROZEN_SCALER_DRIFT_SQL = CATALOG_STAGES_SQL + """
+, st AS (SELECT avg(rating) mr, stddev_pop(rating) sr, avg(votes) mv, stddev_pop(votes) sv,
+                avg(runtime) mu, stddev_pop(runtime) su, avg(year) my, stddev_pop(year) sy FROM s6),
+f AS (SELECT feature, CAST(fm AS DOUBLE) AS fm, CAST(fs AS DOUBLE) AS fs, k
+      FROM (VALUES ('rating', 6.22938, 0.86751, 1), ('votes', 646.32763, 816.921, 2),
+                   ('runtime', 109.60243, 19.89296, 3), ('year', 2002.04256, 12.29971, 4)) t(feature, fm, fs, k))
+SELECT feature, fm AS frozen_mean, fs AS frozen_sd,
+       CASE k WHEN 1 THEN mr WHEN 2 THEN mv WHEN 3 THEN mu ELSE my END AS fitted_mean,
+       CASE k WHEN 1 THEN sr WHEN 2 THEN sv WHEN 3 THEN su ELSE sy END AS fitted_sd,
+       (CASE k WHEN 1 THEN mr WHEN 2 THEN mv WHEN 3 THEN mu ELSE my END - fm) / fs AS mean_shift,
+       CASE k WHEN 1 THEN sr WHEN 2 THEN sv WHEN 3 THEN su ELSE sy END / fs AS sd_ratio
+FROM f, st
+"""
+
+PREPARE_CATALOG_SQL = CATALOG_STAGES_SQL + """
+, st AS (SELECT avg(budget) mb, stddev_pop(budget) sb, avg(revenue) mv, stddev_pop(revenue) sv,
+                avg(runtime) mu, stddev_pop(runtime) su, avg(rating) mr, stddev_pop(rating) sr,
+                avg(votes) mo, stddev_pop(votes) so, avg(year) my, stddev_pop(year) sy,
+                avg(roi) mi, stddev_pop(roi) si, list(DISTINCT genre ORDER BY genre) AS genres FROM s6)
+SELECT film_id,
+  CASE WHEN sb = 0 THEN 0.0 ELSE (budget - mb) / sb END, CASE WHEN sv = 0 THEN 0.0 ELSE (revenue - mv) / sv END,
+  CASE WHEN su = 0 THEN 0.0 ELSE (runtime - mu) / su END, CASE WHEN sr = 0 THEN 0.0 ELSE (rating - mr) / sr END,
+  CASE WHEN so = 0 THEN 0.0 ELSE (votes - mo) / so END, CASE WHEN sy = 0 THEN 0.0 ELSE (year - my) / sy END,
+  CASE WHEN si = 0 THEN 0.0 ELSE (roi - mi) / si END,
+  map_from_entries(list_transform(genres, lambda g: struct_pack(k := g, v := CASE WHEN g = genre THEN 1 ELSE 0 END))),
+  label
+FROM s6, st
 """

@@ -125,6 +125,18 @@ SELECT CAST(row_number() OVER (ORDER BY missing DESC, position) AS INT) AS rank,
 FROM u
 """
 
+MISSING_TOTAL_SQL = """
+SELECT CAST(m AS BIGINT), CAST(t AS BIGINT), CASE WHEN t > 0 THEN round(100.0 * m / t, 2) ELSE 0.0 END
+FROM (SELECT (COUNT(*) - COUNT(film_id)) + (COUNT(*) - COUNT(title)) + (COUNT(*) - COUNT(original_language))
+           + (COUNT(*) - COUNT(status)) + (COUNT(*) - COUNT(budget)) + (COUNT(*) - COUNT(revenue))
+           + COUNT(*) FILTER (WHERE runtime IS NULL OR isnan(runtime))
+           + COUNT(*) FILTER (WHERE vote_average IS NULL OR isnan(vote_average))
+           + COUNT(*) FILTER (WHERE vote_count IS NULL OR isnan(vote_count))
+           + (COUNT(*) - COUNT(release_date)) + (COUNT(*) - COUNT(genres)) + (COUNT(*) - COUNT(overview)) AS m,
+             COUNT(*) * 12 AS t
+      FROM film_catalog)
+"""
+
 CORRELATION_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS pairs,
        CASE WHEN COUNT(*) >= 2 THEN corr(CAST(budget AS DOUBLE), CAST(revenue AS DOUBLE)) END AS pearson

@@ -268,16 +268,107 @@ WITH v AS (
          avg(roi) mo, stddev_pop(roi) so FROM v
 )
 SELECT sample_id,
-  CASE WHEN sb = 0 THEN 0.0 * budget ELSE (budget - mb) / sb END,
-  CASE WHEN sr = 0 THEN 0.0 * revenue ELSE (revenue - mr) / sr END,
-  CASE WHEN sra = 0 THEN 0.0 * rating ELSE (rating - mra) / sra END,
-  CASE WHEN sv = 0 THEN 0.0 * votes ELSE (votes - mv) / sv END,
-  CASE WHEN sru = 0 THEN 0.0 * runtime ELSE (runtime - mru) / sru END,
-  CASE WHEN sy = 0 THEN 0.0 * year ELSE (year - my) / sy END,
-  CASE WHEN so = 0 THEN 0.0 * roi ELSE (roi - mo) / so END
+  CASE WHEN sb = 0 THEN 0.0 * budget ELSE (budget - mb) / sb END AS budget,
+  CASE WHEN sr = 0 THEN 0.0 * revenue ELSE (revenue - mr) / sr END AS revenue,
+  CASE WHEN sra = 0 THEN 0.0 * rating ELSE (rating - mra) / sra END AS rating,
+  CASE WHEN sv = 0 THEN 0.0 * votes ELSE (votes - mv) / sv END AS votes,
+  CASE WHEN sru = 0 THEN 0.0 * runtime ELSE (runtime - mru) / sru END AS runtime,
+  CASE WHEN sy = 0 THEN 0.0 * year ELSE (year - my) / sy END AS year,
+  CASE WHEN so = 0 THEN 0.0 * roi ELSE (roi - mo) / so END AS roi
 FROM v, s
 """
 
+SCALE_CHECK_SQL = f"""
+WITH z AS ({STANDARD_SCALE_SQL})
+SELECT unnest(['budget', 'revenue', 'rating', 'votes', 'runtime', 'year', 'roi']) AS column_name,
+       unnest([round(avg(budget), 4), round(avg(revenue), 4), round(avg(rating), 4), round(avg(votes), 4),
+               round(avg(runtime), 4), round(avg(year), 4), round(avg(roi), 4)]) AS mean,
+       unnest([round(stddev_samp(budget), 4), round(stddev_samp(revenue), 4), round(stddev_samp(rating), 4),
+               round(stddev_samp(votes), 4), round(stddev_samp(runtime), 4), round(stddev_samp(year), 4),
+               round(stddev_samp(roi), 4)]) AS std
+FROM z
+"""
+
+_SAMPLE_VALUES_SQL = """
+WITH v AS (
+  SELECT sample_id, title, genre, director, budget AS budget_raw, revenue AS revenue_raw, status,
+         rating AS rating_raw, votes AS votes_raw, runtime AS runtime_raw, year AS year_raw,
+         CAST(budget AS DOUBLE) AS budget, CAST(revenue AS DOUBLE) AS revenue,
+         CASE WHEN NOT isnan(rating) THEN rating END AS rating, CASE WHEN NOT isnan(votes) THEN votes END AS votes,
+         CAST(runtime AS DOUBLE) AS runtime, CAST(year AS DOUBLE) AS year,
+         CASE WHEN budget > 0 AND revenue IS NOT NULL THEN CAST(revenue AS DOUBLE) / budget END AS roi
+  FROM film_sample
+), q AS (
+  SELECT quantile_cont(budget, [0.25, 0.75]) b, quantile_cont(revenue, [0.25, 0.75]) r,
+         quantile_cont(rating, [0.25, 0.75]) ra, quantile_cont(votes, [0.25, 0.75]) vo,
+         quantile_cont(runtime, [0.25, 0.75]) ru, quantile_cont(roi, [0.25, 0.75]) ro FROM v
+), flagged AS (
+  SELECT v.*,
+    coalesce(budget < b[1] - 1.5 * (b[2] - b[1]) OR budget > b[2] + 1.5 * (b[2] - b[1]), false) AS f_budget,
+    coalesce(revenue < r[1] - 1.5 * (r[2] - r[1]) OR revenue > r[2] + 1.5 * (r[2] - r[1]), false) AS f_revenue,
+    coalesce(rating < ra[1] - 1.5 * (ra[2] - ra[1]) OR rating > ra[2] + 1.5 * (ra[2] - ra[1]), false) AS f_rating,
+    coalesce(votes < vo[1] - 1.5 * (vo[2] - vo[1]) OR votes > vo[2] + 1.5 * (vo[2] - vo[1]), false) AS f_votes,
+    coalesce(runtime < ru[1] - 1.5 * (ru[2] - ru[1]) OR runtime > ru[2] + 1.5 * (ru[2] - ru[1]), false) AS f_runtime,
+    coalesce(roi < ro[1] - 1.5 * (ro[2] - ro[1]) OR roi > ro[2] + 1.5 * (ro[2] - ro[1]), false) AS f_roi
+  FROM v, q
+)
+"""
+
+IQR_FILTER_SQL = _SAMPLE_VALUES_SQL + """
+SELECT sample_id, title, genre, director, budget_raw, revenue_raw, rating_raw, votes_raw, runtime_raw,
+       year_raw, status
+FROM flagged WHERE NOT (f_budget OR f_revenue OR f_rating OR f_votes OR f_runtime OR f_roi)
+"""
+
+IQR_REPORT_SQL = _SAMPLE_VALUES_SQL + """
+, n AS (SELECT COUNT(*) AS before,
+               COUNT(*) FILTER (WHERE NOT (f_budget OR f_revenue OR f_rating OR f_votes OR f_runtime OR f_roi)) AS after,
+               COUNT(*) FILTER (WHERE f_budget) o1, COUNT(*) FILTER (WHERE f_revenue) o2,
+               COUNT(*) FILTER (WHERE f_rating) o3, COUNT(*) FILTER (WHERE f_votes) o4,
+               COUNT(*) FILTER (WHERE f_runtime) o5, COUNT(*) FILTER (WHERE f_roi) o6 FROM flagged),
+u AS (SELECT unnest(['budget', 'revenue', 'rating', 'votes', 'runtime', 'roi']) AS column_name,
+             unnest([b, r, ra, vo, ru, ro]) AS qq, unnest([o1, o2, o3, o4, o5, o6]) AS outliers, before, after
+      FROM q, n)
+SELECT column_name, round(qq[1], 2), round(qq[2], 2), round(qq[2] - qq[1], 2),
+       round(qq[1] - 1.5 * (qq[2] - qq[1]), 2), round(qq[2] + 1.5 * (qq[2] - qq[1]), 2),
+       CAST(outliers AS BIGINT), CAST(before AS BIGINT), CAST(after AS BIGINT)
+FROM u
+"""
+
+IMPUTE_REPORT_SQL = """
+WITH u AS (
+  SELECT unnest(['budget', 'revenue', 'rating', 'votes', 'runtime', 'year']) AS column_name,
+         unnest([COUNT(*) - COUNT(budget), COUNT(*) - COUNT(revenue),
+                 COUNT(*) FILTER (WHERE rating IS NULL OR isnan(rating)),
+                 COUNT(*) FILTER (WHERE votes IS NULL OR isnan(votes)),
+                 COUNT(*) - COUNT(runtime), COUNT(*) - COUNT(year)]) AS filled,
+         unnest([median(CAST(budget AS DOUBLE)), median(CAST(revenue AS DOUBLE)),
+                 median(CASE WHEN NOT isnan(rating) THEN rating END), median(CASE WHEN NOT isnan(votes) THEN votes END),
+                 median(CAST(runtime AS DOUBLE)), median(CAST(year AS DOUBLE))]) AS median
+  FROM film_sample
+)
+SELECT column_name, CAST(filled AS BIGINT), round(median, 2) FROM u WHERE filled > 0
+"""
+
+ONE_HOT_SQL = """
+WITH g AS (SELECT list(DISTINCT genre ORDER BY genre) AS genres FROM film_sample WHERE genre IS NOT NULL)
+SELECT sample_id,
+       map_from_entries(list_transform(genres, lambda k: struct_pack(k := k, v := CASE WHEN k = genre THEN 1 ELSE 0 END)))
+FROM film_sample, g
+"""
+
+ORDINAL_ENCODE_SQL = """
+SELECT sample_id,
+       CAST(dense_rank() OVER (ORDER BY coalesce(title, 'nan') COLLATE "C") - 1 AS INT) AS title_code,
+       CAST(dense_rank() OVER (ORDER BY coalesce(director, 'nan') COLLATE "C") - 1 AS INT) AS director_code
+FROM film_sample
+"""
+
+LABEL_INDEX_SQL = f"""
+SELECT class, CAST(row_number() OVER (ORDER BY class COLLATE "C") - 1 AS INT) AS label
+FROM (SELECT DISTINCT class FROM ({ROI_LABEL_SQL}))
+"""
+
 IQR_FLAG_SQL = """
 WITH q AS (
   SELECT quantile_cont(CAST(budget AS DOUBLE), [0.25, 0.75]) b, quantile_cont(CAST(revenue AS DOUBLE), [0.25, 0.75]) r,
@@ -293,3 +384,59 @@ SELECT sample_id,
   coalesce(runtime < ru[1] - 1.5 * (ru[2] - ru[1]) OR runtime > ru[2] + 1.5 * (ru[2] - ru[1]), false)
 FROM film_sample, q
 """
+
+PREPROCESS_SAMPLE_SQL = """
+WITH m AS (
+  SELECT median(CAST(budget AS DOUBLE)) mb, median(CAST(revenue AS DOUBLE)) mr,
+         median(CASE WHEN NOT isnan(rating) THEN rating END) mra, median(CASE WHEN NOT isnan(votes) THEN votes END) mv,
+         median(CAST(runtime AS DOUBLE)) mru, median(CAST(year AS DOUBLE)) my FROM film_sample
+), f AS (
+  SELECT sample_id, genre, coalesce(CAST(budget AS DOUBLE), mb) AS budget, coalesce(CAST(revenue AS DOUBLE), mr) AS revenue,
+         coalesce(CASE WHEN NOT isnan(rating) THEN rating END, mra) AS rating,
+         coalesce(CASE WHEN NOT isnan(votes) THEN votes END, mv) AS votes,
+         coalesce(CAST(runtime AS DOUBLE), mru) AS runtime, coalesce(CAST(year AS DOUBLE), my) AS year
+  FROM film_sample, m
+), c AS (
+  SELECT *, CASE WHEN roi IS NULL THEN 'Unknown' WHEN roi > 2 THEN 'Hit' WHEN roi >= 1 THEN 'Average' ELSE 'Flop' END AS class
+  FROM (SELECT *, CASE WHEN budget > 0 AND revenue IS NOT NULL THEN revenue / budget END AS roi FROM f)
+), k AS (
+  SELECT class, CAST(row_number() OVER (ORDER BY class COLLATE "C") - 1 AS INT) AS label FROM (SELECT DISTINCT class FROM c)
+), g AS (SELECT list(DISTINCT genre ORDER BY genre) AS genres FROM film_sample WHERE genre IS NOT NULL)
+SELECT sample_id, budget, revenue, rating, votes, runtime, year, roi,
+       map_from_entries(list_transform(genres, lambda x: struct_pack(k := x, v := CASE WHEN x = genre THEN 1 ELSE 0 END)))
+         AS genre_onehot,
+       label
+FROM c JOIN k USING (class), g
+"""
+
+SCALE_SAMPLE_SQL = f"""
+WITH p AS ({PREPROCESS_SAMPLE_SQL}),
+q AS (
+  SELECT quantile_cont(budget, [0.25, 0.75]) b, quantile_cont(revenue, [0.25, 0.75]) r,
+         quantile_cont(rating, [0.25, 0.75]) ra, quantile_cont(votes, [0.25, 0.75]) vo,
+         quantile_cont(runtime, [0.25, 0.75]) ru, quantile_cont(roi, [0.25, 0.75]) ro FROM p
+), kept AS (
+  SELECT p.* FROM p, q WHERE NOT (
+    coalesce(budget < b[1] - 1.5 * (b[2] - b[1]) OR budget > b[2] + 1.5 * (b[2] - b[1]), false) OR
+    coalesce(revenue < r[1] - 1.5 * (r[2] - r[1]) OR revenue > r[2] + 1.5 * (r[2] - r[1]), false) OR
+    coalesce(rating < ra[1] - 1.5 * (ra[2] - ra[1]) OR rating > ra[2] + 1.5 * (ra[2] - ra[1]), false) OR
+    coalesce(votes < vo[1] - 1.5 * (vo[2] - vo[1]) OR votes > vo[2] + 1.5 * (vo[2] - vo[1]), false) OR
+    coalesce(runtime < ru[1] - 1.5 * (ru[2] - ru[1]) OR runtime > ru[2] + 1.5 * (ru[2] - ru[1]), false) OR
+    coalesce(roi < ro[1] - 1.5 * (ro[2] - ro[1]) OR roi > ro[2] + 1.5 * (ro[2] - ro[1]), false))
+), s AS (
+  SELECT avg(budget) mb, stddev_pop(budget) sb, avg(revenue) mr, stddev_pop(revenue) sr,
+         avg(rating) mra, stddev_pop(rating) sra, avg(votes) mv, stddev_pop(votes) sv,
+         avg(runtime) mru, stddev_pop(runtime) sru, avg(year) my, stddev_pop(year) sy,
+         avg(roi) mo, stddev_pop(roi) so FROM kept
+)
+SELECT sample_id,
+  CASE WHEN sb = 0 THEN 0.0 * budget ELSE (budget - mb) / sb END,
+  CASE WHEN sr = 0 THEN 0.0 * revenue ELSE (revenue - mr) / sr END,
+  CASE WHEN sra = 0 THEN 0.0 * rating ELSE (rating - mra) / sra END,
+  CASE WHEN sv = 0 THEN 0.0 * votes ELSE (votes - mv) / sv END,
+  CASE WHEN sru = 0 THEN 0.0 * runtime ELSE (runtime - mru) / sru END,
+  CASE WHEN sy = 0 THEN 0.0 * year ELSE (year - my) / sy END,
+  CASE WHEN so = 0 THEN 0.0 * roi ELSE (roi - mo) / so END,
+  genre_onehot, label
+FROM kept, s
+"""

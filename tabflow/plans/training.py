@@ -30,7 +30,7 @@ from tabflow.operators.models import (
 from tabflow.operators.sampling import (
     balanced_weights as class_weights, class_counts, split_quotas, stratified_folds, stratified_split,
 )
-from tabflow.plans.catalog import PreparedCatalog, prepare_catalog_frame
+from tabflow.plans.catalog import CATALOG_STAGES_SQL, PreparedCatalog, prepare_catalog_frame
 from tabflow.session import checkpoint_root, work_path
 
 SEED = 42
@@ -267,3 +267,30 @@ def score_catalog_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_counts_expected(counts: dict[int, int]) -> dict[int, int]:
     """Test quota per class for given class counts (used by reports and tests)."""
     return split_quotas(counts, TEST_FRACTION)
+
+
+# DuckDB statements of the split sizes and training weights, from the
+# prepared catalog's class counts (test share 1/5, largest remainders).
+_QUOTA_SQL = CATALOG_STAGES_SQL + """
+, c AS (SELECT label, COUNT(*) AS n FROM s6 GROUP BY label),
+t AS (SELECT SUM(n) AS total, (SUM(n) + 4) // 5 AS test_total FROM c),
+f AS (SELECT c.label, c.n, (t.test_total * c.n) // t.total AS base, (t.test_total * c.n) % t.total AS rem FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk FROM f),
+quota AS (
+  SELECT label, n, base + CASE WHEN rk <= (SELECT test_total FROM t) - (SELECT SUM(base) FROM f) THEN 1 ELSE 0 END
+         AS test
+  FROM r)
+"""
+
+SPLIT_REPORT_SQL = _QUOTA_SQL + """
+, grid AS (SELECT unnest(['train', 'train', 'train', 'test', 'test', 'test']) AS split, unnest([0, 1, 2, 0, 1, 2]) AS label)
+SELECT g.split, g.label, CAST(coalesce(CASE WHEN g.split = 'test' THEN q.test ELSE q.n - q.test END, 0) AS BIGINT)
+FROM grid g LEFT JOIN quota q USING (label)
+"""
+
+BALANCED_WEIGHTS_SQL = _QUOTA_SQL + """
+, tr AS (SELECT label, n - test AS rows FROM quota WHERE n - test > 0)
+SELECT CAST(label AS INT), CAST(rows AS BIGINT),
+       (SELECT SUM(rows) FROM tr) / ((SELECT COUNT(*) FROM tr) * rows) AS weight
+FROM tr
+"""
