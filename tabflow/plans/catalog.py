@@ -87,15 +87,37 @@ def with_genre(df: DataFrame) -> DataFrame:
     return df.withColumn("genre", first_genre("genres"))
 
 
-def cleaned_stage(selected: DataFrame, fills: dict | None = None) -> DataFrame:
-    """Stages 2 to 6: money filter, optional fills, genre, date and year, ratio and class."""
+def derived_stage(selected: DataFrame, fills: dict | None = None) -> DataFrame:
+    """Stage 2 rows with main genre, release year, ratio and class code, persisted.
+
+    Parsing the genre list and the date is the costly part of cleaning.  The
+    derived columns are computed once, in a persisted stage; filters on them
+    run above the cached data, so the optimizer cannot push them back below
+    the projection and evaluate the parsers again.
+    """
     df = positive_money(selected)
     if fills is not None:
         df = fill_missing(df, fills)
-    df = with_genre(df).where(F.col("genre") != F.lit(UNKNOWN_GENRE))
-    df = df.where(F.col("release_date").isNotNull())
-    df = df.withColumn("year", release_year("release_date")).where(F.col("year").isNotNull())
-    return df.withColumn("roi", roi("budget", "revenue")).withColumn("label", roi_code("roi"))
+    df = df.withColumns({"genre": first_genre("genres"), "year": release_year("release_date"),
+                         "roi": roi("budget", "revenue")})
+    return df.withColumn("label", roi_code("roi")).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def known_genre():
+    return F.col("genre") != F.lit(UNKNOWN_GENRE)
+
+
+def has_date():
+    return F.col("release_date").isNotNull()
+
+
+def has_year():
+    return F.col("year").isNotNull()
+
+
+def cleaned_stage(selected: DataFrame, fills: dict | None = None) -> DataFrame:
+    """Stages 2 to 6: money filter, optional fills, genre, date and year, ratio and class."""
+    return derived_stage(selected, fills).where(known_genre() & has_date() & has_year())
 
 
 @dataclass
@@ -116,7 +138,7 @@ def prepare(raw: DataFrame, approximate_fences: bool = False, scale: bool = True
     """Run the catalog path on a raw catalog DataFrame."""
     selected = select_required(raw)
     medians = fit_medians(positive_money(selected), IMPUTED)
-    cleaned = cleaned_stage(selected, medians).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned_stage(selected, medians)
     fences = fit_approx_fences(cleaned, FENCED) if approximate_fences else fit_fences(cleaned, FENCED)
     kept = drop_outliers(cleaned, fences)
     genres = vocabulary(kept, "genre")
@@ -139,7 +161,7 @@ def prepare_catalog_frame(spark: SparkSession, data_dir: str, **kw) -> PreparedC
 def catalog_reports(prep: PreparedCatalog, selected: DataFrame) -> dict[str, DataFrame]:
     """Funnel, class counts and outlier counts of a prepared catalog."""
     return {
-        "funnel": filter_funnel(selected, prep.fences),
+        "funnel": filter_funnel(selected, derived_stage(selected, prep.medians), prep.fences),
         "classes": prep.frame.groupBy("label").count().orderBy("label"),
         "outliers": outlier_counts(prep.cleaned, prep.fences),
     }
@@ -164,20 +186,16 @@ def write_prepared(prep: PreparedCatalog, path: str) -> None:
 # ---------------------------------------------------------------- queries
 
 
-def filter_funnel(selected: DataFrame, fences: dict[str, Fence | None]) -> DataFrame:
-    """Rows left after each stage, counted in one aggregate over the selected catalog."""
-    money = (F.col("budget") > 0) & (F.col("revenue") > 0)
-    genre = first_genre("genres") != F.lit(UNKNOWN_GENRE)
-    dated = F.col("release_date").isNotNull()
-    year = release_year("release_date").isNotNull()
-    m2 = F.coalesce(money, F.lit(False))
-    m3 = m2 & genre
-    m4 = m3 & dated
-    m5 = m4 & year
-    with_roi = selected.withColumn("roi", roi("budget", "revenue"))
+def filter_funnel(selected: DataFrame, derived: DataFrame, fences: dict[str, Fence | None]) -> DataFrame:
+    """Rows left after each stage: the selected catalog's count, then one
+    aggregate over the derived stage-2 rows."""
+    m3 = known_genre()
+    m4 = m3 & has_date()
+    m5 = m4 & has_year()
     m6 = m5 & ~any_outlier(fences)
-    counts = with_roi.agg(F.count("*").alias("c1"), F.count_if(m2).alias("c2"), F.count_if(m3).alias("c3"),
-                          F.count_if(m4).alias("c4"), F.count_if(m5).alias("c5"), F.count_if(m6).alias("c6"))
+    loaded = selected.count()
+    counts = derived.agg(F.lit(loaded).alias("c1"), F.count("*").alias("c2"), F.count_if(m3).alias("c3"),
+                         F.count_if(m4).alias("c4"), F.count_if(m5).alias("c5"), F.count_if(m6).alias("c6"))
     rows = F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(name).alias("step"),
                               F.col(f"c{i + 1}").cast("long").alias("rows"))
                      for i, name in enumerate(FUNNEL_STEPS)])
@@ -187,9 +205,9 @@ def filter_funnel(selected: DataFrame, fences: dict[str, Fence | None]) -> DataF
 def catalog_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning stage of the catalog path."""
     selected = select_required(load_catalog(spark, data_dir))
-    cleaned = cleaned_stage(selected).persist(StorageLevel.MEMORY_AND_DISK)
-    fences = fit_fences(cleaned, FENCED)
-    return filter_funnel(selected, fences)
+    derived = derived_stage(selected)
+    fences = fit_fences(derived.where(known_genre() & has_date() & has_year()), FENCED)
+    return filter_funnel(selected, derived, fences)
 
 
 def genre_class_counts(cleaned: DataFrame, fences: dict[str, Fence | None]) -> DataFrame:
@@ -199,8 +217,8 @@ def genre_class_counts(cleaned: DataFrame, fences: dict[str, Fence | None]) -> D
 
 def genre_class_counts_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, Averages and Flops per main genre after cleaning and outlier removal."""
-    selected = select_required(load_catalog(spark, data_dir))
-    cleaned = cleaned_stage(selected).persist(StorageLevel.MEMORY_AND_DISK)
+    selected = select_required(load_catalog(spark, data_dir).select("film_id", *REQUIRED_COLUMNS))
+    cleaned = cleaned_stage(selected.select("film_id", "budget", "revenue", "release_date", "genres"))
     return genre_class_counts(cleaned, fit_fences(cleaned, FENCED))
 
 
