@@ -23,8 +23,9 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabflow.functions.dates import release_year
 from tabflow.functions.genres import UNKNOWN_GENRE, first_genre
@@ -33,7 +34,8 @@ from tabflow.operators.encode import one_hot_map, vocabulary
 from tabflow.operators.impute import fill_missing, fit_medians
 from tabflow.operators.outliers import Fence, any_outlier, drop_outliers, fit_approx_fences, fit_fences
 from tabflow.operators.scale import drift_rows, fit_moments, standardize
-from tabflow.sources.files import features_then_label, write_csv
+from tabflow.session import fresh_path
+from tabflow.sources.files import features_then_label, read_csv, write_csv
 from tabflow.sources.schemas import FILM_CATALOG
 from tabflow.sources.tables import MissingColumnsError, read_table, stored_schema, table_path
 
@@ -254,10 +256,10 @@ def release_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main genres the scoring vocabulary does not accept, with count and share."""
     genres = load_catalog(spark, data_dir).select(first_genre("genres").alias("genre"))
-    counts = (genres.where(F.col("genre") != F.lit(UNKNOWN_GENRE))
-              .groupBy("genre").agg(F.count("*").alias("rows")))
-    total = F.sum("rows").over(Window.partitionBy())
-    counts = counts.withColumn("share", F.round(F.col("rows") / total, 4))
+    known = genres.where(F.col("genre") != F.lit(UNKNOWN_GENRE))
+    counts = known.groupBy("genre").agg(F.count("*").alias("rows"))
+    total = known.count()
+    counts = counts.withColumn("share", F.round(F.col("rows") / F.lit(total), 4))
     vocab = read_table(spark, data_dir, "genre_vocabulary").select("genre")
     return counts.join(vocab, on="genre", how="left_anti").select("genre", "rows", "share")
 
@@ -347,3 +349,20 @@ SELECT film_id,
   label
 FROM s6, st
 """
+
+
+PREPARED_CSV_SCHEMA = ("film_id bigint, budget double, revenue double, runtime double, rating double, votes double, "
+                       "year double, roi double, genre_onehot string, label int")
+
+
+def prepared_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared catalog written as headed CSV (features, then label) and read back.
+
+    The file is the training step's input in the catalog path; the read-back
+    uses the declared schema and restores the indicator map from its JSON text.
+    """
+    prep = prepare_catalog_frame(spark, data_dir)
+    path = fresh_path(spark, "prepared-catalog-csv")
+    write_prepared(prep, path)
+    back = read_csv(spark, path, StructType.fromDDL(PREPARED_CSV_SCHEMA))
+    return back.withColumn("genre_onehot", F.from_json("genre_onehot", "map<string,int>"))

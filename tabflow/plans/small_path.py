@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.labels import roi, roi_class
 from tabflow.functions.numeric import as_double
+from tabflow.operators.columns import drop_columns
 from tabflow.operators.encode import label_index, one_hot_map, ordinal_encode, vocabulary
 from tabflow.operators.impute import fill_missing, fit_approx_medians, fit_medians, impute_report
 from tabflow.operators.outliers import drop_outliers, fit_fences, iqr_report, outlier_flag
@@ -60,7 +61,7 @@ class Preprocessed:
 def preprocess(raw: DataFrame) -> Preprocessed:
     medians = fit_medians(raw, NUMERIC)
     genres = vocabulary(raw, "genre")
-    filled = with_roi_class(fill_missing(raw, medians))
+    filled = with_roi_class(fill_missing(drop_columns(raw, TEXT_DROPPED), medians))
     codes = label_index(filled, "class")
     label = F.element_at(F.create_map(*[x for k, v in codes.items() for x in (F.lit(k), F.lit(v))]),
                          F.col("class")).cast("int")

@@ -7,6 +7,7 @@ an error, like a missing file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
+    try:
+        df = reader.csv(path)
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"cannot read CSV at {path}: {exc.getMessage()}") from exc
     if not df.columns:
         raise ValueError(f"CSV input at {path} has no columns")
     return df
