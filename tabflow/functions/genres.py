@@ -4,9 +4,12 @@ The list is stored as JSON text, sometimes with single-quoted strings.  The
 whole text must parse as a non-empty list whose first element is a record
 with a string ``name``; anything else (null, ``[]``, junk, truncated text,
 Python-only literals such as ``None``, a bare record, a list of plain
-strings, a missing or non-string name) gives ``Unknown``.  Everything runs
-as JVM expressions: Jackson parses the list into variants (single quotes
-allowed) and the variant's type tells records and strings apart.
+strings, a missing or non-string name, text after the list) gives
+``Unknown``.  Everything runs as JVM expressions with one parse per row.
+
+Jackson stops after the first complete value, so the text is parsed as the
+first element of a wrapping list ``[<text>, 0]``: the text was exactly one
+value only when that list has exactly two elements.
 """
 
 from __future__ import annotations
@@ -19,14 +22,14 @@ UNKNOWN_GENRE = "Unknown"
 
 def first_genre(genres: str | Column) -> Column:
     text = F.col(genres) if isinstance(genres, str) else genres
-    items = F.from_json(text, "array<variant>", {"allowSingleQuotes": "true"})
-    first = F.try_element_at(items, F.lit(1))
+    wrapped = F.concat(F.lit("["), text, F.lit(", 0]"))
+    outer = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "true"})
+    listed = F.try_element_at(outer, F.lit(1))
+    first = F.variant_get(listed, "$[0]", "variant")
     name = F.variant_get(first, "$.name", "variant")
-    first_type = F.schema_of_variant(first)
-    name_type = F.schema_of_variant(name)
-    # Jackson stops after the first complete value, so trailing text is
-    # rejected here: a whole list ends with its closing bracket.
-    whole = F.rtrim(text).endswith("]")
-    ok = whole & first_type.startswith("OBJECT") & (name_type == F.lit("STRING"))
+    ok = ((F.size(outer) == 2)
+          & F.schema_of_variant(listed).startswith("ARRAY")
+          & F.schema_of_variant(first).startswith("OBJECT")
+          & (F.schema_of_variant(name) == F.lit("STRING")))
     return F.when(F.coalesce(ok, F.lit(False)),
                   F.variant_get(first, "$.name", "string")).otherwise(F.lit(UNKNOWN_GENRE))

@@ -23,6 +23,10 @@ def test_first_genre(spark):
         ('[{"id": 1, "name": "Drama"}, {"id":', "Unknown"),
         ('[{"name": 5}]', "Unknown"),
         ('[{"name": "Drama"}] trailing', "Unknown"),
+        ('[{"name": "Drama"}] ]', "Unknown"),
+        ('[{"name": "Drama"}], 5', "Unknown"),
+        ('  [{"name": "Drama"}]  ', "Drama"),
+        ('[{"name": "Drama"}, "x", 5]', "Drama"),
         ('[1, {"name": "Drama"}]', "Unknown"),
     ]
     df = spark.createDataFrame(cases, "genres string, expected string")
