@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -153,15 +154,19 @@ class FamilyResult:
 
 
 def tune_families(ts: TrainingSet) -> list[FamilyResult]:
+    """Cross-validate the three families concurrently over one cached, featurized training set."""
     train = featurize(ts.train.select(*NUMERIC_FEATURES, "genre", "label", "fold"), ts.prep.genres)
     train = train.select("features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for family in FAMILIES:
+
+    def tune(family: str) -> FamilyResult:
         cv_model, maps = grid_search(train, ts.num_features, family, FOLDS, PARALLELISM)
         described = [describe_params(m) for m in maps]
         scores = [float(s) for s in cv_model.avgMetrics]
         best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        results.append(FamilyResult(family, described, scores, best, cv_model.bestModel))
+        return FamilyResult(family, described, scores, best, cv_model.bestModel)
+
+    with ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool:
+        results = list(pool.map(tune, FAMILIES))
     train.unpersist()
     return results
 
