@@ -72,6 +72,32 @@ def dense_confusion(df: DataFrame, groups: list[str], codes: list[int], label: s
     return df.groupBy(*groups).agg(*exprs).select(*groups, F.inline(rows))
 
 
+def classification_report(df: DataFrame, groups: list[str], entry_name, label: str = "label",
+                          prediction: str = "prediction", digits: int = 4) -> DataFrame:
+    """Per-class precision, recall, F1 and support, then accuracy, macro avg and
+    weighted avg rows, per group.  ``entry_name`` maps a class column to its name."""
+    classes = per_class(confusion_counts(df, groups, label, prediction), groups)
+    totals = summary(classes, groups)
+
+    def r(c):
+        return F.round(c, digits)
+
+    per = classes.where(F.col("support") > 0).select(
+        *groups, entry_name(F.col("cls")).alias("entry"), r(F.col("precision")).alias("precision"),
+        r(F.col("recall")).alias("recall"), r(F.col("f1")).alias("f1"), F.col("support").cast("long").alias("support"))
+    none = F.lit(None).cast("double")
+    rows = F.array(
+        F.struct(F.lit("accuracy").alias("entry"), none.alias("precision"), none.alias("recall"),
+                 r(F.col("accuracy")).alias("f1"), F.col("rows").cast("long").alias("support")),
+        F.struct(F.lit("macro avg").alias("entry"), r(F.col("precision")).alias("precision"),
+                 r(F.col("recall")).alias("recall"), r(F.col("f1")).alias("f1"),
+                 F.col("rows").cast("long").alias("support")),
+        F.struct(F.lit("weighted avg").alias("entry"), r(F.col("w_precision")).alias("precision"),
+                 r(F.col("w_recall")).alias("recall"), r(F.col("w_f1")).alias("f1"),
+                 F.col("rows").cast("long").alias("support")))
+    return per.unionByName(totals.select(*groups, F.inline(rows)))
+
+
 def pick_best(metrics: DataFrame, partition: list[str], score: str, order: Column) -> DataFrame:
     """The highest ``score`` row per partition, ties broken by ``order`` ascending."""
     w = Window.partitionBy(*partition).orderBy(F.desc(score), order)

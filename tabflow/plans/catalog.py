@@ -185,6 +185,21 @@ def write_prepared(prep: PreparedCatalog, path: str) -> None:
     write_csv(frame, path)
 
 
+def run_prepare_catalog(spark: SparkSession, data_dir: str, output_path: str) -> dict[str, DataFrame]:
+    """The catalog path as a job.
+
+    Fails naming every absent required column; returns the stage funnel, the
+    class counts and the outlier count per fenced column; writes the prepared
+    table (features, then label) as headed CSV, overwriting, with a warning
+    below MIN_ROWS rows.
+    """
+    raw = load_catalog(spark, data_dir)
+    prep = prepare(raw)
+    reports = catalog_reports(prep, select_required(raw))
+    write_prepared(prep, output_path)
+    return reports
+
+
 # ---------------------------------------------------------------- queries
 
 

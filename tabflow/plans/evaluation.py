@@ -70,28 +70,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support with accuracy, macro and weighted rows."""
-    df = load_predictions(spark, data_dir)
-    classes = metrics.per_class(metrics.confusion_counts(df, GROUP), GROUP)
-    summary = metrics.summary(classes, GROUP)
-
-    def r4(c):
-        return F.round(c, 4)
-
-    per = classes.where(F.col("support") > 0).select(
-        *GROUP, class_entry_name("cls").alias("entry"), r4("precision").alias("precision"),
-        r4("recall").alias("recall"), r4("f1").alias("f1"), F.col("support").cast("long").alias("support"),
-        F.col("cls").alias("_order"))
-    rows = F.array(
-        F.struct(F.lit("accuracy").alias("entry"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"), r4("accuracy").alias("f1"),
-                 F.col("rows").cast("long").alias("support"), F.lit(1_000_001).alias("_order")),
-        F.struct(F.lit("macro avg").alias("entry"), r4("precision").alias("precision"), r4("recall").alias("recall"),
-                 r4("f1").alias("f1"), F.col("rows").cast("long").alias("support"), F.lit(1_000_002).alias("_order")),
-        F.struct(F.lit("weighted avg").alias("entry"), r4("w_precision").alias("precision"),
-                 r4("w_recall").alias("recall"), r4("w_f1").alias("f1"), F.col("rows").cast("long").alias("support"),
-                 F.lit(1_000_003).alias("_order")))
-    tail = summary.select(*GROUP, F.inline(rows))
-    return per.unionByName(tail).drop("_order")
+    return metrics.classification_report(load_predictions(spark, data_dir), GROUP, class_entry_name)
 
 
 def probability_percent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,12 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected(validated(spark, data_dir))
 
 
+def run_rejected_requests(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
+    """Write the rejected requests, with reason and original body, to a quarantine table."""
+    rejected_requests(spark, data_dir).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of rejected requests by reason, by the date they were received (UTC)."""
     v = validated(spark, data_dir).where(~F.col("valid"))

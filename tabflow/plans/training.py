@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.labels import CLASS_NAMES
+from tabflow.functions.labels import CLASS_NAMES, class_entry_name
 from tabflow.operators import metrics
 from tabflow.operators.models import (
     FAMILIES, NUMERIC_FEATURES, BalancedClassifier, describe_params, featurize, full_pipeline, grid_search,
@@ -238,7 +238,7 @@ def train_and_select_run(spark: SparkSession, data_dir: str, store: str | None =
         "comparison": spark.createDataFrame([tuple(r) for r in rows], COMPARISON_SCHEMA),
         "grid": spark.createDataFrame(grid_rows(results), GRID_SCHEMA),
         "confusion": metrics.dense_confusion(chosen, [], [0, 1, 2]),
-        "report": metrics.per_class(metrics.confusion_counts(chosen, []), []),
+        "report": metrics.classification_report(chosen, [], class_entry_name),
         "store": store,
     }
 
@@ -269,6 +269,12 @@ def score_catalog_films(spark: SparkSession, data_dir: str) -> DataFrame:
                          *probability_columns(scored, digits=4))
 
 
+def run_score_catalog_films(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Batch job: score every prepared film with the saved model and write the scores."""
+    score_catalog_films(spark, data_dir).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def split_counts_expected(counts: dict[int, int]) -> dict[int, int]:
     """Test quota per class for given class counts (used by reports and tests)."""
     return split_quotas(counts, TEST_FRACTION)
