@@ -56,6 +56,17 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
+def bind(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row and stay computed.
+
+    The columns come out of a one-row ``inline`` generator.  Filters on them
+    cannot be pushed below it, so the optimizer never copies their defining
+    expressions - here the Python parse - into a pushed-down predicate, which
+    would evaluate them a second time.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def with_parsed_body(df: DataFrame, content_type: str | Column, body: str | Column,
                      out: str = "_p") -> DataFrame:
     """Add the parse struct ``out``; status is unsupported_media for non-JSON content types."""
@@ -64,7 +75,7 @@ def with_parsed_body(df: DataFrame, content_type: str | Column, body: str | Colu
     media_ok = F.col("_media_ok")
     unsupported = F.struct(F.lit("unsupported_media").alias("status"),
                            *[F.lit(None).cast(f.dataType).alias(f.name) for f in PARSED_TYPE.fields[1:]])
-    return df.withColumn(out, F.when(media_ok, parse_bodies(F.when(media_ok, b))).otherwise(unsupported))
+    return bind(df, **{out: F.when(media_ok, parse_bodies(F.when(media_ok, b))).otherwise(unsupported)})
 
 
 def truncate_toward_zero(x: Column) -> Column:
