@@ -269,14 +269,19 @@ def release_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main genres the scoring vocabulary does not accept, with count and share."""
-    genres = load_catalog(spark, data_dir).select(first_genre("genres").alias("genre"))
-    known = genres.where(F.col("genre") != F.lit(UNKNOWN_GENRE))
-    counts = known.groupBy("genre").agg(F.count("*").alias("rows"))
-    total = known.count()
-    counts = counts.withColumn("share", F.round(F.col("rows") / F.lit(total), 4))
+    """Main genres the scoring vocabulary does not accept, with count and share.
+
+    One pass parses the genre lists and counts rows per main genre (Unknown
+    included, so no filter is pushed below the parser); the small per-genre
+    table is cached and gives both the known total and the drifting genres.
+    """
+    counts = (load_catalog(spark, data_dir).groupBy(first_genre("genres").alias("genre"))
+              .agg(F.count("*").alias("rows")).persist(StorageLevel.MEMORY_AND_DISK))
+    known = counts.where(F.col("genre") != F.lit(UNKNOWN_GENRE))
+    total = known.agg(F.sum("rows")).first()[0] or 0
+    share = F.round(F.col("rows") / F.lit(total), 4) if total else F.lit(None).cast("double")
     vocab = read_table(spark, data_dir, "genre_vocabulary").select("genre")
-    return counts.join(vocab, on="genre", how="left_anti").select("genre", "rows", "share")
+    return known.join(vocab, on="genre", how="left_anti").select("genre", "rows", share.alias("share"))
 
 
 def frozen_scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
