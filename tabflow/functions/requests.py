@@ -43,17 +43,23 @@ def json_media_type(content_type: str | Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+# Inputs read as fewer partitions than this are small enough to reshuffle cheaply.
+SMALL_INPUT_PARTITIONS = 64
+
+
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots over all slots.
+    """Spread a small, few-block input over the available task slots.
 
     Python steps cost far more per row than JVM expressions; a small table
-    stored as one block would otherwise be parsed by a single task.  Inputs
-    that already have enough partitions (any large table) are left as they are.
+    stored as one block would otherwise be parsed by a single task.  Only
+    inputs read as fewer than ``SMALL_INPUT_PARTITIONS`` partitions (and fewer
+    than the task slots) are reshuffled; a large table already arrives in many
+    partitions and is never shuffled for this.
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_PARTITIONS)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def bind(df: DataFrame, **columns: Column) -> DataFrame:
