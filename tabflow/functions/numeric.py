@@ -26,11 +26,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round``), kept as a named helper."""
-    return F.round(c, digits)
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double; 0 when den is 0 (the 0/0 = 0 convention of metrics)."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -29,7 +29,7 @@ from tabflow.operators.models import (
     probability_columns, save_model,
 )
 from tabflow.operators.sampling import (
-    balanced_weights as class_weights, class_counts, split_quotas, stratified_folds, stratified_split,
+    balanced_weights as class_weights, class_counts, stratified_folds, stratified_split,
 )
 from tabflow.plans.catalog import CATALOG_STAGES_SQL, PreparedCatalog, prepare_catalog_frame
 from tabflow.session import checkpoint_root, work_path
@@ -275,11 +275,6 @@ def run_score_catalog_films(spark: SparkSession, data_dir: str, output_path: str
     return spark.read.parquet(output_path)
 
 
-def split_counts_expected(counts: dict[int, int]) -> dict[int, int]:
-    """Test quota per class for given class counts (used by reports and tests)."""
-    return split_quotas(counts, TEST_FRACTION)
-
-
 # DuckDB statements of the split sizes and training weights, from the
 # prepared catalog's class counts (test share 1/5, largest remainders).
 _QUOTA_SQL = CATALOG_STAGES_SQL + """
