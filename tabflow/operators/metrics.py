@@ -82,7 +82,7 @@ def classification_report(df: DataFrame, groups: list[str], entry_name, label: s
     def r(c):
         return F.round(c, digits)
 
-    per = classes.where(F.col("support") > 0).select(
+    per = classes.select(
         *groups, entry_name(F.col("cls")).alias("entry"), r(F.col("precision")).alias("precision"),
         r(F.col("recall")).alias("recall"), r(F.col("f1")).alias("f1"), F.col("support").cast("long").alias("support"))
     none = F.lit(None).cast("double")

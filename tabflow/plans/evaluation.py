@@ -146,7 +146,7 @@ CLASSIFICATION_REPORT_SQL = _PER_CLASS_SQL + """
 SELECT run_id, model_name,
        CASE cls WHEN 0 THEN 'Average' WHEN 1 THEN 'Flop' WHEN 2 THEN 'Hit' ELSE CAST(cls AS VARCHAR) END AS entry,
        round(p, 4) AS precision, round(r, 4) AS recall, round(f1, 4) AS f1, CAST(support AS BIGINT) AS support
-FROM f WHERE support > 0
+FROM f
 UNION ALL
 SELECT run_id, model_name, 'accuracy', NULL, NULL, round(SUM(tp) / SUM(support), 4), CAST(SUM(support) AS BIGINT)
 FROM f GROUP BY ALL

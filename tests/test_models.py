@@ -82,3 +82,13 @@ def test_metrics_example(spark):
     conf = {r.actual: (r.pred_0, r.pred_1, r.pred_2) for r in dense_confusion(df, ["g"], [0, 1, 2]).collect()}
     assert conf == {0: (1, 0, 1), 1: (0, 2, 1), 2: (1, 0, 4)}
     assert round(MacroF1Evaluator().evaluate(df), 4) == 0.6758
+
+
+def test_report_keeps_classes_seen_only_as_predictions(spark):
+    from tabflow.functions.labels import class_entry_name
+    from tabflow.operators.metrics import classification_report
+    df = spark.createDataFrame([(0, 0), (0, 2), (1, 1)], "label int, prediction int")
+    rows = {r.entry: r for r in classification_report(df, [], class_entry_name).collect()}
+    assert set(rows) == {"Average", "Flop", "Hit", "accuracy", "macro avg", "weighted avg"}
+    assert (rows["Hit"].precision, rows["Hit"].recall, rows["Hit"].support) == (0.0, 0.0, 0)
+    assert rows["macro avg"].recall == round((0.5 + 1 + 0) / 3, 4)
