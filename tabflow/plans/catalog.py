@@ -85,10 +85,6 @@ def positive_money(df: DataFrame) -> DataFrame:
     return df.where((F.col("budget") > 0) & (F.col("revenue") > 0))
 
 
-def with_genre(df: DataFrame) -> DataFrame:
-    return df.withColumn("genre", first_genre("genres"))
-
-
 def derived_stage(selected: DataFrame, fills: dict | None = None) -> DataFrame:
     """Stage 2 rows with main genre, release year, ratio and class code, persisted.
 
@@ -101,8 +97,10 @@ def derived_stage(selected: DataFrame, fills: dict | None = None) -> DataFrame:
     if fills is not None:
         df = fill_missing(df, fills)
     df = df.withColumns({"genre": first_genre("genres"), "year": release_year("release_date"),
-                         "roi": roi("budget", "revenue")})
-    return df.withColumn("label", roi_code("roi")).persist(StorageLevel.MEMORY_AND_DISK)
+                         "dated": F.col("release_date").isNotNull(), "roi": roi("budget", "revenue")})
+    # The parsed texts are not needed again; only the derived values are kept.
+    df = df.drop("genres", "release_date").withColumn("label", roi_code("roi"))
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def known_genre():
@@ -110,7 +108,7 @@ def known_genre():
 
 
 def has_date():
-    return F.col("release_date").isNotNull()
+    return F.col("dated")
 
 
 def has_year():
