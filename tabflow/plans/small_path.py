@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabflow.functions.labels import roi, roi_class
 from tabflow.functions.numeric import as_double
@@ -28,7 +29,8 @@ from tabflow.operators.impute import fill_missing, fit_approx_medians, fit_media
 from tabflow.operators.outliers import drop_outliers, fit_fences, iqr_report, outlier_flag
 from tabflow.operators.profile import ranked_counts
 from tabflow.operators.scale import fit_moments, scale_check, standardize
-from tabflow.sources.files import features_then_label, write_csv
+from tabflow.session import fresh_path
+from tabflow.sources.files import features_then_label, read_csv, write_csv
 from tabflow.sources.schemas import FILM_SAMPLE
 from tabflow.sources.tables import read_table
 
@@ -441,3 +443,26 @@ SELECT sample_id,
   genre_onehot, label
 FROM kept, s
 """
+
+
+SAMPLE_CSV_SCHEMA = ("sample_id bigint, budget double, revenue double, rating double, votes double, runtime double, "
+                     "year double, roi double, genre_onehot string, label int")
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    back = read_csv(spark, path, StructType.fromDDL(SAMPLE_CSV_SCHEMA))
+    return back.withColumn("genre_onehot", F.from_json("genre_onehot", "map<string,int>"))
+
+
+def processed_sample_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one's table written as headed CSV (features, then label) and read back."""
+    path = fresh_path(spark, "processed-sample-csv")
+    run_preprocess(spark, data_dir, path)
+    return _read_back(spark, path)
+
+
+def final_sample_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage two's training table written as headed CSV (features, then label) and read back."""
+    path = fresh_path(spark, "final-sample-csv")
+    run_scale(spark, data_dir, path)
+    return _read_back(spark, path)

@@ -24,3 +24,13 @@ def test_csv_scan_errors(spark, tmp_path):
     with pytest.raises(ValueError):
         read_csv(spark, str(empty))
     assert os.path.exists(empty)
+
+
+@pytest.mark.parametrize("written,direct", [("processed_sample_csv", "preprocess_sample"),
+                                            ("final_sample_csv", "scale_sample")])
+def test_small_path_csv_round_trip(spark, sf_small, written, direct):
+    from tabflow.plans import small_path
+    expected = sorted(map(tuple, getattr(small_path, direct)(spark, sf_small).collect()), key=repr)
+    back = getattr(small_path, written)(spark, sf_small)
+    assert back.columns[0] == "sample_id" and back.columns[-1] == "label"
+    assert sorted(map(tuple, back.collect()), key=repr) == expected
