@@ -5,13 +5,15 @@
   distinct non-null values; its size is checked before it is collected.
 * Ordinal codes: each text's 0-based rank among the column's distinct texts
   by Unicode code point.  Ranks are computed without a single-partition
-  sort: distinct values are range-partitioned, partition sizes give offsets,
-  and each partition ranks its own slice.
+  sort: distinct values are range-partitioned into slices of bounded size,
+  partition sizes give offsets, and each partition ranks its own slice.
 * Label index: codes of the classes actually present, by sorted name.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tabflow.session import checkpoint_root
 
 DEFAULT_VOCABULARY_LIMIT = 10_000
 BROADCAST_CODES_LIMIT = 1_000_000
+# Distinct values ranked per range partition; bounds each window's slice.
+VALUES_PER_RANGE = 1_000_000
 
 
 class VocabularyTooLargeError(ValueError):
@@ -55,9 +59,11 @@ def ordinal_codes(df: DataFrame, column: str, partitions: int | None = None) ->
     """Dimension table (value, code) of the dense code-point rank of each
     distinct value, and the number of distinct values."""
     checkpoint_root(df.sparkSession)
-    distinct = df.select(F.col(column).alias("value")).distinct()
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    ranged = (distinct.repartitionByRange(parts, "value")
+    distinct = df.select(F.col(column).alias("value")).distinct().checkpoint(eager=True)
+    if partitions is None:
+        base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+        partitions = max(base, math.ceil(distinct.count() / VALUES_PER_RANGE))
+    ranged = (distinct.repartitionByRange(partitions, "value")
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     sizes = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect())
