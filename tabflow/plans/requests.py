@@ -126,8 +126,7 @@ def run_rejected_requests(spark: SparkSession, data_dir: str, quarantine_path: s
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of rejected requests by reason, by the date they were received (UTC)."""
     v = validated(spark, data_dir).where(~F.col("valid"))
-    day = F.to_date(F.to_utc_timestamp(F.col("received_at"), F.current_timezone()))
-    return v.groupBy(day.alias("received_date"), "error_kind").agg(F.count("*").alias("requests"))
+    return v.groupBy(received_date().alias("received_date"), "error_kind").agg(F.count("*").alias("requests"))
 
 
 def caller_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +141,37 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests' numeric fields against the frozen training statistics."""
     v = validated(spark, data_dir).where("valid")
     return drift_rows(v, ["rating", "votes", "runtime", "year"], with_count=True)
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def received_date(column: str = "received_at"):
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(F.col(column), F.current_timezone()))
+
+
+def request_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC received date: requests, those ingested more than an hour after they were
+    received, their share, and the longest delay in hours.
+
+    This is how late rows reach the log, which decides whether a watermark on
+    the hourly stream could ever drop rows.
+    """
+    df = load_requests(spark, data_dir)
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("received_at")) / 1e6
+    out = df.groupBy(received_date().alias("received_date")).agg(
+        F.count("*").alias("requests"), F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
+        F.max(delay).alias("max_delay"))
+    return out.select("received_date", "requests", F.col("late").cast("long").alias("late"),
+                      F.round(F.col("late") / F.col("requests"), 4).alias("late_share"),
+                      F.round(F.col("max_delay") / 3600.0, 2).alias("max_delay_hours"))
+
+
+REQUEST_LATENESS_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, CAST(COUNT(*) AS BIGINT) AS requests,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(received_at) > 3600000000) AS BIGINT) AS late,
+       round(COUNT(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(received_at) > 3600000000) / COUNT(*), 4),
+       round(MAX(epoch_us(ingested_at) - epoch_us(received_at)) / 1e6 / 3600.0, 2)
+FROM score_requests GROUP BY 1
+"""
