@@ -7,7 +7,7 @@ repeated rows included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.labels import CLASS_NAMES, class_entry_name, decode_class
@@ -73,6 +73,24 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(load_predictions(spark, data_dir), GROUP, class_entry_name)
 
 
+def model_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the macro F1 of each evaluation run in run order, with the change
+    from the model's previous run.
+
+    Runs are numbered by their earliest logged score (run_order 1 is the
+    first).  The windows run over the small per-run and per-(run, model)
+    tables only.
+    """
+    df = load_predictions(spark, data_dir)
+    m = metrics.group_metrics(df, GROUP).select(*GROUP, F.round("f1", 4).alias("f1"))
+    runs = df.groupBy("run_id").agg(F.min("scored_at").alias("run_at"))
+    runs = runs.select("run_id", F.row_number().over(Window.orderBy("run_at", "run_id")).alias("run_order"))
+    w = Window.partitionBy("model_name").orderBy("run_order")
+    trend = m.join(runs, "run_id")
+    return trend.select("model_name", "run_id", F.col("run_order").cast("int").alias("run_order"), "f1",
+                        F.round(F.col("f1") - F.lag("f1").over(w), 4).alias("change"))
+
+
 def probability_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole percentages per class in display order Hit, Average, Flop."""
     df = load_predictions(spark, data_dir)
@@ -173,3 +191,12 @@ SELECT run_id, model_name, film_id,
        CASE prediction WHEN 0 THEN 'Average' WHEN 1 THEN 'Flop' WHEN 2 THEN 'Hit' ELSE 'Unknown' END
 FROM model_predictions
 """
+
+MODEL_QUALITY_TREND_SQL = _PER_CLASS_SQL + """
+, g AS (SELECT run_id, model_name, round(avg(f1), 4) AS f1 FROM f GROUP BY ALL),
+r AS (SELECT run_id, CAST(row_number() OVER (ORDER BY min(scored_at), run_id) AS INT) AS run_order
+      FROM model_predictions GROUP BY run_id)
+SELECT model_name, run_id, run_order, f1,
+       round(f1 - lag(f1) OVER (PARTITION BY model_name ORDER BY run_order), 4) AS change
+FROM g JOIN r USING (run_id)
+"""

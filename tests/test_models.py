@@ -92,3 +92,19 @@ def test_report_keeps_classes_seen_only_as_predictions(spark):
     assert set(rows) == {"Average", "Flop", "Hit", "accuracy", "macro avg", "weighted avg"}
     assert (rows["Hit"].precision, rows["Hit"].recall, rows["Hit"].support) == (0.0, 0.0, 0)
     assert rows["macro avg"].recall == round((0.5 + 1 + 0) / 3, 4)
+
+
+def test_model_quality_trend_over_runs(spark, tmp_path):
+    import datetime as dt
+
+    from tabflow.plans import evaluation
+    # Made-up evaluation log: run 7 is logged before run 3.
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    rows = [(7, "Decision Tree", i, i % 3, i % 3, [0.2, 0.3, 0.5], t0) for i in range(6)]
+    rows += [(3, "Decision Tree", i, i % 3, (i + 1) % 3 if i < 3 else i % 3, None, t1) for i in range(6)]
+    spark.createDataFrame(rows, "run_id bigint, model_name string, film_id bigint, label int, prediction int, "
+                                "probability array<double>, scored_at timestamp") \
+        .write.parquet(str(tmp_path / "model_predictions.parquet"))
+    got = {r.run_id: r for r in evaluation.model_quality_trend(spark, str(tmp_path)).collect()}
+    assert (got[7].run_order, got[7].f1, got[7].change) == (1, 1.0, None)
+    assert got[3].run_order == 2 and got[3].change == round(got[3].f1 - 1.0, 4) and got[3].f1 < 1.0
