@@ -9,7 +9,7 @@ concentrate in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.requests import (
@@ -143,6 +143,20 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_rows(v, ["rating", "votes", "runtime", "year"], with_count=True)
 
 
+def caller_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calling integration and accepted genre: valid requests and their share of
+    the caller's valid requests.
+
+    One pass counts per (caller, genre), combining map-side so a hot caller does
+    not land in one task; the caller totals come from a window over that small
+    count table, partitioned by caller.
+    """
+    v = validated(spark, data_dir).where("valid")
+    counts = v.groupBy("caller_id", "genre").agg(F.count("*").alias("requests"))
+    total = F.sum("requests").over(Window.partitionBy("caller_id"))
+    return counts.select("caller_id", "genre", "requests", F.round(F.col("requests") / total, 4).alias("share"))
+
+
 LATE_AFTER_SECONDS = 3600
 
 

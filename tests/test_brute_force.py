@@ -140,3 +140,21 @@ def test_profile_film_sample(spark, sf_small):
             top = min(counts[counts == counts.max()].index)
             assert (r.distinct, r.top, r.top_freq) == (len(counts), top, int(counts.max()))
             assert r.mean is None
+
+
+def test_caller_genre_mix(spark, sf_small):
+    from collections import Counter
+
+    from tests.test_requests import _expected
+    rows = duckdb.sql(f"SELECT caller_id, content_type, body FROM '{sf_small}/score_requests.parquet'").fetchall()
+    pairs = Counter()
+    for caller, ct, body in rows:
+        if _expected(ct, body)[0]:
+            pairs[(caller, json.loads(body)["genre"].strip())] += 1
+    totals = Counter()
+    for (caller, _), n in pairs.items():
+        totals[caller] += n
+    expected = sorted((c, g, n, round(n / totals[c] + 1e-12, 4)) for (c, g), n in pairs.items())
+    got = sorted(tuple(r) for r in requests.caller_genre_mix(spark, sf_small).collect())
+    assert [g[:3] for g in got] == [e[:3] for e in expected]
+    assert all(abs(g[3] - e[3]) < 1e-9 for g, e in zip(got, expected))
