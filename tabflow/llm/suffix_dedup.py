@@ -115,7 +115,7 @@ def repeated_starts(rows: list[np.ndarray], buckets: np.ndarray, length: int) ->
     group = np.cumsum(common < length)  # neighbours that share the whole length
     real = np.flatnonzero(places < ends[-1])
     owner = np.searchsorted(ends, places[real], side="right")
-    _, which, counts = np.unique(group[real] * np.int64(len(rows) + 1) + buckets[owner], return_inverse=True, return_counts=True)
+    _, which, counts = np.unique(group[real] * np.int64(buckets.max() + 1) + buckets[owner], return_inverse=True, return_counts=True)
     flags = np.zeros(ends[-1], dtype=bool)
     flags[places[real]] = counts[which] > 1
     return flags
