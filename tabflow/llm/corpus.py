@@ -31,6 +31,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with the columns ``names`` last and computed once for each row.
+
+    They come out of a one-row generator, below which Spark pushes no filter; otherwise a
+    filter on a column built in many steps would repeat every step in its condition.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def character_count(text: Column, characters: str) -> Column:
     """How many characters of a text are among ``characters``."""
     rest = text

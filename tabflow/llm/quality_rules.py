@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm.corpus import character_count, documents
+from tabflow.llm.corpus import character_count, documents, settled
 
 SPACE = " \\t\\n\\x0B\\f\\r"
 SYMBOLS = "#*$%&|<>"
@@ -111,7 +111,8 @@ def apply_rules(docs: DataFrame, text: str = "text", min_kept_share: float = MIN
     df = df.withColumn("clean_text", F.array_join(F.filter(F.split(body, "\n"), good_line), "\n"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost_little = F.length("clean_text") >= min_kept_share * F.length(body)
-    return df.withColumn("base_failed", failed).withColumn("kept", ~failed & lost_little)
+    return settled(df.withColumn("base_failed", failed).withColumn("kept", ~failed & lost_little),
+                   [c for c in added if c != text])
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
