@@ -135,12 +135,14 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
     rows = docs.withColumn("__digest", digest)
     found = arrow_udf(runs, "array<struct<minimizer:long,start:int>>", ArrowUDFType.SCALAR_ITER)(F.col(text))
     texts = stored(rows.select(F.col("__digest").alias("digest"), F.coalesce(F.col(key).cast("long"), last).alias("key"), found.alias("runs"))
-                   .groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.first("runs").alias("runs")), "runs")
+                   .groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.first("runs").alias("runs"))
+                   .withColumn("text_id", F.monotonically_increasing_id()), "runs")
 
-    each = texts.select("digest", "first", F.explode("runs").alias("r")).select("digest", "first", "r.*")
+    each = texts.select("text_id", F.explode("runs").alias("r")).select("text_id", "r.*")
     shared = each.groupBy("minimizer").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = stored(each.join(shared, "minimizer").groupBy("digest", "first")
-                    .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("n") > crowded_runs).alias("crowded")))).alias("wanted")), "wanted")
+    wanted = stored(each.join(shared, "minimizer").groupBy("text_id")
+                    .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("n") > crowded_runs).alias("crowded")))).alias("wanted"))
+                    .join(texts.select("text_id", "digest", "first"), "text_id").drop("text_id"), "wanted")
 
     # One row of each text that has runs worth comparing; windows are read off the text again.
     bodies = rows.select("__digest", F.coalesce(F.col(key).cast("long"), last).alias("__key"), F.col(text).alias("__text"))
