@@ -65,16 +65,16 @@ def remove_earlier_passages(docs: DataFrame, text: str = "text", key: str = "doc
     units = Units(words=True, size=size, gram=gram)
     marked = repeated_windows(docs.drop("n_words", "n_removed", "kept_text"), text, key, units,
                               lambda runs: earlier_windows(runs, size), earlier=True, crowded_runs=crowded_runs)
-    late = F.coalesce(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)) > F.col("first"), F.lit(False))
-    marked = marked.withColumn("late", late).drop("first", "copies")
-    names = [c for c in marked.columns if c not in ("late", "spans")]
+    late = F.coalesce(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)) > F.col("__first"), F.lit(False))
+    marked = marked.withColumn("__late", late).drop("__first", "__copies")
+    names = [c for c in marked.columns if c not in ("__late", "__spans")]
     schema = StructType([*[marked.schema[c] for c in names], StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_text", StringType())])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []
-            columns = (batch.column(c).to_pylist() for c in (text, "late", "spans"))
+            columns = (batch.column(c).to_pylist() for c in (text, "__late", "__spans"))
             for t, is_late, spans in zip(*columns):
                 words = (t or "").encode().split()
                 gone = np.full(len(words), len(words) >= size) if is_late else covered_units(spans, size, len(words))

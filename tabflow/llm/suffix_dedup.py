@@ -181,15 +181,15 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", key: str = "doc
     added = ("n_bytes", "removed_spans", "kept_bytes")
     marked = repeated_windows(docs.drop(*added), text, key, Units(words=False, size=size, gram=gram),
                               lambda runs: repeated_bytes(runs, size, gram), earlier=False, crowded_runs=crowded_runs)
-    marked = marked.withColumn("copied", F.coalesce(F.col("copies") > 1, F.lit(False))).drop("first", "copies")
-    names = [c for c in marked.columns if c not in ("copied", "spans")]
+    marked = marked.withColumn("__copied", F.coalesce(F.col("__copies") > 1, F.lit(False))).drop("__first", "__copies")
+    names = [c for c in marked.columns if c not in ("__copied", "__spans")]
     schema = StructType([*[marked.schema[c] for c in names], StructField("n_bytes", LongType()),
                          StructField("removed_spans", ArrayType(ArrayType(LongType()))), StructField("kept_bytes", BinaryType())])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for t, copied, spans in zip(*(batch.column(c).to_pylist() for c in (text, "copied", "spans"))):
+            for t, copied, spans in zip(*(batch.column(c).to_pylist() for c in (text, "__copied", "__spans"))):
                 data = np.frombuffer((t or "").encode(), dtype=np.uint8)
                 gone = np.full(len(data), len(data) >= size) if copied else covered_units(spans, size, len(data))
                 sizes.append(len(data))

@@ -110,8 +110,8 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
                      crowded_runs: int = CROWDED_RUNS) -> DataFrame:
     """The rows of ``docs`` with the windows that occur elsewhere too.
 
-    Adds ``first`` (least key among equal texts), ``copies`` (rows with this text) and
-    ``spans``, an array of (first_window, last_window) that holds for the copy with the least
+    Adds ``__first`` (least key among equal texts), ``__copies`` (rows with this text) and
+    ``__spans``, an array of (first_window, last_window) that holds for the copy with the least
     key.  ``compare`` gets whole buckets as a table of runs and returns such spans.  With
     ``earlier``, a window counts only if it occurs in a text whose ``first`` is smaller.
     """
@@ -202,7 +202,8 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
     spans = spans.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("first_window", "last_window"))).alias("spans"))
     marks = texts.select("digest", "first", "copies").join(spans, "digest", "left")
     marks = marks.where("copies > 1 or spans is not null")
-    return rows.join(marks.withColumnRenamed("digest", "__digest"), "__digest", "left").drop("__digest")
+    marks = marks.withColumnsRenamed({c: f"__{c}" for c in marks.columns})
+    return rows.join(marks, "__digest", "left").drop("__digest")
 
 
 def _arrow(ddl: str) -> pa.Schema:
