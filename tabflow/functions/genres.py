@@ -8,8 +8,8 @@ strings, a missing or non-string name, text after the list) gives
 ``Unknown``.  Everything runs as JVM expressions with one parse per row.
 
 Jackson stops after the first complete value, so the text is parsed as the
-first element of a wrapping list ``[<text>, 0]``: the text was exactly one
-value only when that list has exactly two elements.
+first element of a wrapping list that ends in a marker: the text was exactly
+one value only when that list has two elements and the second is the marker.
 """
 
 from __future__ import annotations
@@ -18,16 +18,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_GENRE = "Unknown"
+_MARKER = "~end of list~"
 
 
 def first_genre(genres: str | Column) -> Column:
     text = F.col(genres) if isinstance(genres, str) else genres
-    wrapped = F.concat(F.lit("["), text, F.lit(", 0]"))
-    outer = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "true"})
+    wrapped = F.concat(F.lit("["), text, F.lit(f', "{_MARKER}"]'))
+    outer = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
     listed = F.try_element_at(outer, F.lit(1))
     first = F.variant_get(listed, "$[0]", "variant")
     name = F.variant_get(first, "$.name", "variant")
     ok = ((F.size(outer) == 2)
+          & (F.try_variant_get(F.try_element_at(outer, F.lit(2)), "$", "string") == _MARKER)
           & F.schema_of_variant(listed).startswith("ARRAY")
           & F.schema_of_variant(first).startswith("OBJECT")
           & (F.schema_of_variant(name) == F.lit("STRING")))

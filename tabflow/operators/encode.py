@@ -2,7 +2,7 @@
 
 * One-hot: one 0/1 indicator per vocabulary value, held in a map column
   so the schema does not depend on the data.  The vocabulary is the sorted
-  distinct non-null values; its size is checked before it is collected.
+  distinct non-null values, one array in the plan whatever its size.
 * Ordinal codes: each text's 0-based rank among the column's distinct texts
   by Unicode code point.  Ranks are computed without a single-partition
   sort: distinct values are range-partitioned into slices of bounded size,
@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,23 +20,15 @@ from pyspark.sql import functions as F
 
 from tabflow.session import checkpoint_root
 
-DEFAULT_VOCABULARY_LIMIT = 10_000
 BROADCAST_CODES_LIMIT = 1_000_000
 # Distinct values ranked per range partition; bounds each window's slice.
 VALUES_PER_RANGE = 1_000_000
 
 
-class VocabularyTooLargeError(ValueError):
-    pass
-
-
-def vocabulary(df: DataFrame, column: str, limit: int = DEFAULT_VOCABULARY_LIMIT) -> list[str]:
-    """Distinct non-null values of ``column`` sorted by code point (at most ``limit``)."""
+def vocabulary(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-null values of ``column`` sorted by code point."""
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    rows = values.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise VocabularyTooLargeError(f"{column} has more than {limit} distinct values")
-    return sorted(r["v"] for r in rows)
+    return sorted(r["v"] for r in values.collect())
 
 
 def indicator(value: str | Column, key: str) -> Column:
@@ -47,12 +40,9 @@ def one_hot_map(value: str | Column, vocab: list[str]) -> Column:
     """Map from each vocabulary value to 1 for the row's own value, else 0."""
     if not vocab:
         return F.create_map().cast("map<string,int>")
-    keys = F.array(*[F.lit(k) for k in vocab])
-    return F.map_from_arrays(keys, F.array(*[indicator(value, k) for k in vocab]))
-
-
-def one_hot_vector(value: str | Column, vocab: list[str]) -> list[Column]:
-    return [indicator(value, k).cast("double") for k in vocab]
+    keys = F.from_json(F.lit(json.dumps(vocab)), "array<string>")  # a constant, folded once
+    v = F.col(value) if isinstance(value, str) else value
+    return F.map_from_arrays(keys, F.transform(keys, lambda k: F.coalesce(k == v, F.lit(False)).cast("int")))
 
 
 def ordinal_codes(df: DataFrame, column: str, partitions: int | None = None) -> tuple[DataFrame, int]:
@@ -94,4 +84,4 @@ def ordinal_encode(df: DataFrame, columns: list[str], null_text: str = "nan") ->
 
 def label_index(df: DataFrame, column: str) -> dict[str, int]:
     """0-based code of each class present, by sorted name (bounded by the class count)."""
-    return {name: code for code, name in enumerate(vocabulary(df, column, limit=1000))}
+    return {name: code for code, name in enumerate(vocabulary(df, column))}

@@ -40,9 +40,14 @@ def _hash_columns(df: DataFrame) -> list[str]:
 
 
 def class_rank(df: DataFrame, label: str, seed: int, salt: str, counts: dict[int, int] | None = None,
-               rows_per_bucket: int = ROWS_PER_BUCKET, rank_col: str = "_rank") -> DataFrame:
-    """Add ``rank_col``: the 0-based rank of each row within its class by seeded hash."""
-    keys = _hash_columns(df)
+               rows_per_bucket: int = ROWS_PER_BUCKET, rank_col: str = "_rank",
+               keys: list[str] | None = None) -> DataFrame:
+    """Add ``rank_col``: the 0-based rank of each row within its class by seeded hash.
+
+    ``keys`` are the columns that identify a row (all but maps by default).  They must not hold
+    values whose last digits depend on the partitioning, such as standardized numbers.
+    """
+    keys = keys or _hash_columns(df)
     counts = counts if counts is not None else class_counts(df, label)
     largest = max(counts.values(), default=0)
     bits = min(MAX_BUCKET_BITS, max(0, math.ceil(math.log2(max(1, largest / rows_per_bucket)))))
@@ -95,19 +100,19 @@ def _lookup(mapping: dict, key: Column, default=None) -> Column:
 
 
 def stratified_split(df: DataFrame, label: str = "label", test_fraction: float = 0.2, seed: int = DEFAULT_SEED,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, keys: list[str] | None = None) -> DataFrame:
     """Add ``split`` (train or test) with exact per-class test quotas."""
     counts = class_counts(df, label)
     quota = split_quotas(counts, test_fraction)
-    ranked = class_rank(df, label, seed, "split", counts, rows_per_bucket)
+    ranked = class_rank(df, label, seed, "split", counts, rows_per_bucket, keys=keys)
     is_test = F.col("_rank") < _lookup(quota, F.col(label), 0)
     return ranked.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop("_rank")
 
 
 def stratified_folds(df: DataFrame, label: str = "label", folds: int = 5, seed: int = DEFAULT_SEED,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, keys: list[str] | None = None) -> DataFrame:
     """Add ``fold`` (0 .. folds-1): per class, fold sizes differ by at most one."""
-    ranked = class_rank(df, label, seed, "fold", None, rows_per_bucket)
+    ranked = class_rank(df, label, seed, "fold", None, rows_per_bucket, keys=keys)
     return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")
 
 

@@ -78,6 +78,9 @@ def select_required(raw: DataFrame, key: str | None = "film_id") -> DataFrame:
     return raw.select(*keep).withColumnsRenamed(RENAMED)
 
 
+ROW_KEY = "row_key"
+
+
 # ---------------------------------------------------------------- stages
 
 
@@ -146,11 +149,13 @@ def prepare(raw: DataFrame, approximate_fences: bool = False, scale: bool = True
     out = kept.withColumn("genre_onehot", one_hot_map("genre", genres))
     for c in ("budget", "revenue", "runtime", "rating", "votes", "year", "roi"):
         out = out.withColumn(c, F.col(c).cast("double"))
-    unscaled = out
+    # Identifies a row by its values before scaling, whose last digits vary with the partitioning.
+    out = out.withColumn(ROW_KEY, F.xxhash64("film_id", *SCALED, "genre", "label"))
+    unscaled = out.drop(ROW_KEY)
     if scale:
         out = standardize(out, moments)
-    full = out.select("film_id", *SCALED, "genre", "genre_onehot", "label")
-    frame = full.drop("genre")
+    full = out.select("film_id", *SCALED, "genre", "genre_onehot", "label", ROW_KEY)
+    frame = full.drop("genre", ROW_KEY)
     return PreparedCatalog(frame, medians, fences, moments, genres, cleaned, unscaled, full)
 
 

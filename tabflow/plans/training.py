@@ -31,7 +31,7 @@ from tabflow.operators.models import (
 from tabflow.operators.sampling import (
     balanced_weights as class_weights, class_counts, stratified_folds, stratified_split,
 )
-from tabflow.plans.catalog import CATALOG_STAGES_SQL, PreparedCatalog, prepare_catalog_frame
+from tabflow.plans.catalog import CATALOG_STAGES_SQL, ROW_KEY, PreparedCatalog, prepare_catalog_frame
 from tabflow.session import checkpoint_root, work_path
 
 SEED = 42
@@ -60,18 +60,18 @@ class TrainingSet:
 
 def model_rows(prep: PreparedCatalog) -> DataFrame:
     """Prepared rows in the classifier's input layout (no leakage columns)."""
-    return prep.full.select("film_id", "label", *NUMERIC_FEATURES, "genre", "budget", "revenue", "roi")
+    return prep.full.select("film_id", "label", *NUMERIC_FEATURES, "genre", ROW_KEY)
 
 
 def split_rows(prep: PreparedCatalog) -> DataFrame:
-    return stratified_split(model_rows(prep), "label", TEST_FRACTION, SEED)
+    return stratified_split(model_rows(prep), "label", TEST_FRACTION, SEED, keys=[ROW_KEY, "film_id"])
 
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     prep = prepare_catalog_frame(spark, data_dir)
     checkpoint_root(spark)
     split = split_rows(prep)
-    train = stratified_folds(split.where(F.col("split") == "train"), "label", FOLDS, SEED)
+    train = stratified_folds(split.where(F.col("split") == "train"), "label", FOLDS, SEED, keys=[ROW_KEY, "film_id"])
     test = split.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     data = train.unionByName(test).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingSet(prep, data)
@@ -98,7 +98,7 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five shuffled cross-validation folds over the training rows."""
     train = split_rows(prepare_catalog_frame(spark, data_dir)).where(F.col("split") == "train")
-    return stratified_folds(train, "label", FOLDS, SEED).select("film_id", "label", "fold")
+    return stratified_folds(train, "label", FOLDS, SEED, keys=[ROW_KEY, "film_id"]).select("film_id", "label", "fold")
 
 
 def balanced_weights_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +213,10 @@ def train_and_select_run(spark: SparkSession, data_dir: str, store: str | None =
     for r in results:
         pipeline = full_pipeline(ts.prep.genres, r.model)
         scored[r.family] = _score_test(pipeline, ts.test).persist(StorageLevel.MEMORY_AND_DISK)
-        m = metrics.group_metrics(scored[r.family], []).first()
+        names = ("accuracy", "precision", "recall", "f1")
+        m = metrics.group_metrics(scored[r.family], []).select(*[F.round(c, 4).alias(c) for c in names]).first()
         rows.append([r.family, json.dumps(r.candidates[r.best_index], sort_keys=True), r.scores[r.best_index],
-                     round(m["accuracy"], 4), round(m["precision"], 4), round(m["recall"], 4), round(m["f1"], 4)])
+                     *[m[c] for c in names]])
     best = max(range(len(rows)), key=lambda i: (rows[i][6], -i))
     for i, row in enumerate(rows):
         row.append(i == best)

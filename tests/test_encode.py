@@ -22,3 +22,11 @@ def test_one_hot_map(spark):
     assert vocab == ["a", "b"]
     assert rows == [{"a": 0, "b": 1}, {"a": 1, "b": 0}, {"a": 0, "b": 0}]
     assert df.select(F.size(one_hot_map("g", [])).alias("s")).first().s == 0
+
+
+def test_one_hot_map_of_a_large_vocabulary(spark):
+    df = spark.range(20_000).select(F.concat(F.lit("g'\"\\"), "id").alias("g"))
+    vocab = vocabulary(df, "g")
+    one = df.where("id = 7").select("g", one_hot_map("g", vocab).alias("m")).first()
+    assert len(vocab) == 20_000 and sorted(one.m) == vocab
+    assert [k for k, v in one.m.items() if v] == [one.g]

@@ -23,6 +23,8 @@ def test_first_genre(spark):
         ('[{"id": 1, "name": "Drama"}, {"id":', "Unknown"),
         ('[{"name": 5}]', "Unknown"),
         ('[{"name": "Drama"}] trailing', "Unknown"),
+        ('[{"name": "Drama"}], 5] junk', "Unknown"),
+        ('[{"name": "Drama", "id": NaN}]', "Unknown"),
         ('[{"name": "Drama"}] ]', "Unknown"),
         ('[{"name": "Drama"}], 5', "Unknown"),
         ('  [{"name": "Drama"}]  ', "Drama"),
