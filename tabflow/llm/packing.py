@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences, alike texts next to each other.
 
-Each document's hashed word vector is projected to a few dimensions and placed on a Hilbert
+Each document's hashed vector is projected to a few dimensions and placed on a Hilbert
 curve.  Range-sorting by the place on the curve brings similar documents together; each range
 is then tokenized and cut into sequences of full length, in one pass.  What a range leaves
 over is cut into sequences whose lengths are powers of two, so nothing is padded.
@@ -12,7 +12,6 @@ place on the curve and are ordered by id, so a large group of copies spreads ove
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ END_TOKEN = 2
 VECTOR_SIZE = 4096
 DIMENSIONS = 3
 BITS = 12
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ROWS_PER_SLICE = 500
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -61,28 +60,23 @@ def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-class WordSlots(dict):
-    """Vector coordinate of each word seen."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = slot = zlib.crc32(word.encode()) % VECTOR_SIZE
-        return slot
+def text_vector(text: str | None) -> np.ndarray:
+    """Square roots of a text's hashed byte-trigram counts."""
+    data = np.frombuffer((text or "").encode() + b"\0\0", dtype=np.uint8).astype(np.uint32)
+    grams = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
+    slots = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - VECTOR_SIZE.bit_length() + 1)
+    return np.sqrt(np.bincount(slots, minlength=VECTOR_SIZE))
 
 
 def curve_place(text: Column) -> Column:
-    """Where each text lies on the curve; similar vocabularies are near each other."""
+    """Where each text lies on the curve; similar texts are near each other."""
     def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         axes = np.random.default_rng(11).normal(0, 1, (VECTOR_SIZE, DIMENSIONS))
-        slots = WordSlots()
         for texts in batches:
             at = np.zeros((len(texts), DIMENSIONS))
             for i, t in enumerate(texts):
-                words = (t.as_py() or "").split()
-                if words:
-                    vector = np.sqrt(np.bincount([slots[w] for w in words], minlength=VECTOR_SIZE))
-                    at[i] = vector @ axes / np.linalg.norm(vector)
+                vector = text_vector(t.as_py())
+                at[i] = vector @ axes / max(np.linalg.norm(vector), 1)
             yield pa.array(hilbert_key(((np.tanh(at) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)))
 
     return arrow_udf(places, "long", ArrowUDFType.SCALAR_ITER)(text)
