@@ -28,9 +28,9 @@ DECODE_SQL = """
 SELECT string_agg(text, '' ORDER BY pos) AS text
 FROM token_positions JOIN vocabulary USING (id) GROUP BY doc ORDER BY doc
 """
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 25_000
 LONG_WORD_BYTES = 64
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 ROWS_PER_SLICE = 500
 
 
@@ -62,7 +62,7 @@ class ByteBpe:
         self.split = regex.compile(PATTERN).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.pieces: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = merge_table(ranks)
         words = pa.table({"id": list(ranks.values()), "text": [t.decode("latin-1") for t in ranks]})
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges")
