@@ -139,7 +139,8 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
                    .withColumn("text_id", F.monotonically_increasing_id()), "runs")
 
     each = texts.select("text_id", F.explode("runs").alias("r")).select("text_id", "r.*")
-    shared = each.groupBy("minimizer").agg(F.count("*").alias("n")).where("n > 1")
+    # Counts are written first: only a join of two plain shuffles lets Spark split a very common minimizer.
+    shared = stored(each.groupBy("minimizer").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     wanted = stored(each.join(shared, "minimizer").groupBy("text_id")
                     .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("n") > crowded_runs).alias("crowded")))).alias("wanted"))
                     .join(texts.select("text_id", "digest", "first"), "text_id").drop("text_id"), "wanted")
