@@ -29,35 +29,37 @@ from tabflow.llm.windows import CROWDED_RUNS, Units, covered_units, flag_spans,
 
 WINDOW_BYTES = 200
 GRAM_BYTES = 128
-BATCH_SYMBOLS = 500_000
+BATCH_SYMBOLS = 200_000
+#: Symbols below the bytes of a text, which are raised by FIRST_BYTE; UTF-8 has no byte above 0xF4.
 END, CORE, FIRST_BYTE = 0, 1, 2
 
 
 class Column:
-    """One array of the suffix order, kept in a scratch file between rounds."""
+    """One array of the suffix order, kept in a scratch file between rounds; it never shrinks."""
 
     def __init__(self, values: np.ndarray):
+        self.file = tempfile.TemporaryFile(buffering=0)
         self.dtype = values.dtype
         self.write(values)
 
     def write(self, values: np.ndarray) -> None:
-        self.file = tempfile.TemporaryFile()
-        values.tofile(self.file)
-        self.file.flush()
+        self.size = len(values)
+        self.file.seek(0)
+        left = memoryview(values).cast("B")
+        while left:
+            left = left[self.file.write(left):]
 
     def read(self) -> np.ndarray:
         self.file.seek(0)
-        return np.fromfile(self.file, dtype=self.dtype)
+        return np.fromfile(self.file, dtype=self.dtype, count=self.size)
+
 
-    def insert(self, places: np.ndarray, values: np.ndarray, old: np.ndarray) -> np.ndarray:
-        """Write ``old`` with ``values`` put in so that they end up at the sorted ``places``."""
-        out = np.empty(len(old) + len(places), dtype=self.dtype)
-        stays = np.ones(len(out), dtype=bool)
-        stays[places] = False
-        out[stays] = old
-        out[places] = values
-        self.write(out)
-        return out
+def inserted(old: np.ndarray, values: np.ndarray, places: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """``old`` with ``values`` put in at ``places``; ``stays`` marks all other places."""
+    out = np.empty(len(stays), dtype=old.dtype)
+    out[stays] = old
+    out[places] = values
+    return out
 
 
 def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,9 +74,9 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     before = lambda place, text: np.where(place > starts[text], symbols[np.maximum(place, 1) - 1], END)
     text, place = np.arange(len(ends)), ends.copy()  # of the suffixes inserted last, in order
     rank = np.arange(len(ends))
-    transform = Column(before(place, text).astype(np.uint16))
+    transform = Column(before(place, text).astype(symbols.dtype))
     common = Column(np.zeros(len(ends), dtype=np.int32))
-    origin = Column(place + total)
+    origin = Column((place + total).astype(np.int32 if 2 * total < 1 << 31 else np.int64))
     while True:
         bwt, lcp = transform.read(), common.read()
         grows = bwt[rank] != END
@@ -100,9 +102,11 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
             with_right[has_right] = shared(rank[has_right], right[has_right])
         by_place = np.argsort(new)
         text, place, rank = text[by_place], place[by_place], new[by_place]
-        transform.insert(rank, before(place, text), bwt)
-        origin.insert(rank, place, origin.read())
-        lcp = common.insert(rank, with_left[by_place], lcp)
+        stays = np.ones(len(bwt) + len(rank), dtype=bool)
+        stays[rank] = False
+        transform.write(inserted(bwt, before(place, text), rank, stays))
+        origin.write(inserted(origin.read(), place, rank, stays))
+        lcp = inserted(lcp, with_left[by_place], rank, stays)
         follows = has_right[by_place]
         lcp[rank[follows] + 1] = with_right[by_place][follows]
         common.write(lcp)
@@ -139,8 +143,8 @@ def repeated_bytes(runs: pa.Table, size: int = WINDOW_BYTES, gram: int = GRAM_BY
             return
         rows = []
         for _, c, data in batch:
-            text = np.frombuffer(data, dtype=np.uint8).astype(np.uint16) + FIRST_BYTE
-            rows.append(np.concatenate([text[:c], np.array([CORE], np.uint16), text[c + gram:]]))
+            text = np.frombuffer(data, dtype=np.uint8) + np.uint8(FIRST_BYTE)
+            rows.append(np.concatenate([text[:c], np.array([CORE], np.uint8), text[c + gram:]]))
         found = repeated_starts(rows, np.array([b for b, _, _ in batch]) - batch[0][0], size - gram + 1)
         at = 0
         for key, row in zip(batch, rows):
