@@ -197,7 +197,7 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
     spans = dealt.mapInArrow(buckets, SPANS)
     if wanted.where(F.exists("wanted", lambda w: w["crowded"])).limit(1).count():
         windows = chosen.mapInArrow(packed(True), "a long, b long, digest binary, first long, window int")
-        known = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("first").alias("least"))
+        known = stored(windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("first").alias("least")).where("n > 1"), "known")
         hit = (F.col("least") < F.col("first")) if earlier else (F.col("n") > 1)
         spans = spans.union(windows.join(known, ["a", "b"]).where(hit).select("digest", "window", "window"))
     spans = spans.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("first_window", "last_window"))).alias("spans"))
