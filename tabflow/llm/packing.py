@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ END_TOKEN = 2
 VECTOR_SIZE = 4096
 DIMENSIONS = 3
 BITS = 12
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 ROWS_PER_SLICE = 500
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -103,18 +105,25 @@ class WordIds(dict):
         #: The vocabulary's own split pattern.
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-        # Characters that stand for the bytes of the simple range's encodings.
-        self.symbols = {c: byte_level.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x21, 0x250))}
+        # Characters that stand for the bytes of the simple range's encodings; ASCII stands for itself.
+        self.symbols = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0x21, 0x250)}
+        # Many words differ only in case or in the punctuation around them.
+        self.part = lru_cache(CACHED_WORDS // 2)(self.part)
+
+    def part(self, part: str) -> bytes:
+        """Ids of one match of the split pattern."""
+        symbols = part if part.isascii() else part.translate(self.symbols)
+        ids = [t.id for t in self.tokenizer.model.tokenize(symbols)]
+        return pack_ids(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
         if self.SIMPLE.fullmatch(word) and "<|" not in word:
-            ids = [t.id for part in self.split(word.lower())
-                   for t in self.tokenizer.model.tokenize("".join([self.symbols[c] for c in part]))]
+            out = b"".join(map(self.part, self.split(word.lower())))
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, dtype="<u4").tobytes()
+            out = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = out
         return out
 
     def encode(self, text: str | None) -> bytes:
