@@ -1,128 +1,71 @@
-"""Strict JSON parsing of request bodies, run inside Spark tasks.
+"""Strict JSON parsing of request bodies with Spark's own reader.
 
-This module depends only on the standard library, pandas and PySpark, and
-is pickled by value, so executors run it without having the package
-installed.  Numbers are kept as the text they were written with; ``NaN``,
-``Infinity`` and trailing text after the value are rejected.
+The reader stops after the first complete value and ignores what follows, so a body is
+parsed as one member of an object that ends in a marker: only if the marker comes out was
+the body exactly one value.  A body such as ``{}, "x": 1`` would add members of its own,
+so where that is possible the members are counted.
+
+Field values are kept as text.  The reader writes fractions its own way (6.60 becomes 6.6),
+so those are looked up in the body again; inside arrays and objects they stay rewritten.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import re
-import sys
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from tabflow.functions.dates import strip_outer
 
 FIELDS = ["rating", "votes", "runtime", "year", "genre"]
 NUMERIC_FIELDS = ["rating", "votes", "runtime", "year"]
 
-# A decimal numeral with optional sign, fraction and exponent; outer white space allowed.
-_DECIMAL_NUMERAL = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
-
-PARSED_TYPE = StructType(
-    [StructField("status", StringType())]
-    + [StructField(f, StringType()) for f in FIELDS]
-    + [StructField(f"{f}_kind", StringType()) for f in FIELDS]
-    + [StructField("absent", ArrayType(StringType()))]
-    + [StructField(f"{f}_value", DoubleType()) for f in NUMERIC_FIELDS]
-)
-
-
-class _Number(str):
-    """A JSON number kept as the text it was written with."""
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _json_text(value) -> str:
-    if isinstance(value, _Number):
-        return str.__str__(value)
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, str):
-        return json.dumps(value)
-    if isinstance(value, list):
-        return "[" + ", ".join(_json_text(v) for v in value) + "]"
-    return "{" + ", ".join(f"{json.dumps(k)}: {_json_text(v)}" for k, v in value.items()) + "}"
-
-
-def _kind(value) -> str:
-    if isinstance(value, _Number):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "bool"
-    return "array" if isinstance(value, list) else "object"
-
-
-def _clean_text(s: str) -> str:
-    try:
-        s.encode("utf-8")
-        return s
-    except UnicodeEncodeError:
-        return s.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-
-
-def numeric_value(value) -> float | None:
-    """Finite value of a JSON number or of a string holding a decimal numeral."""
-    if isinstance(value, _Number):
-        x = float(value)
-    elif isinstance(value, str) and _DECIMAL_NUMERAL.fullmatch(value):
-        x = float(value.strip())
-    else:
-        return None
-    return x if math.isfinite(x) else None
-
-
-def parse_body(body: str | None) -> dict:
-    """Parse one body: status (bad_json, not_object, ok), field texts and kinds, absent keys."""
-    out = {"status": None, "absent": None}
-    for f in FIELDS:
-        out[f] = out[f"{f}_kind"] = None
-    for f in NUMERIC_FIELDS:
-        out[f"{f}_value"] = None
-    if body is None:
-        return out
-    try:
-        value = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        out["status"] = "bad_json"
-        return out
-    if value is None:
-        out["status"] = "bad_json"
-    elif not isinstance(value, dict):
-        out["status"] = "not_object"
-    else:
-        out["status"] = "ok"
-        out["absent"] = [f for f in FIELDS if f not in value]
-        for f in FIELDS:
-            if f in value:
-                v = value[f]
-                out[f"{f}_kind"] = _kind(v)
-                if v is not None:
-                    out[f] = _clean_text(v if _kind(v) == "string" else _json_text(v))
-                if f in NUMERIC_FIELDS:
-                    out[f"{f}_value"] = numeric_value(v)
-    return out
-
-
-@pandas_udf(PARSED_TYPE)
-def parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_body(b) for b in bodies], columns=[f.name for f in PARSED_TYPE.fields])
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_REWRITTEN_FRACTION = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+_MEMBER_AFTER_OBJECT = r'\}\s*,\s*"'
+
+
+def _wrapped(body: Column) -> Column:
+    # The marker depends on the body, which therefore cannot hold it.
+    return F.concat(F.lit('{"body":'), body, F.lit(',"end":"'), F.md5(body), F.lit('"}'))
+
+
+def _as_written(text: Column, field: str, body: Column) -> Column:
+    """A fraction in the notation the body has for it; any other text unchanged."""
+    numbers = F.regexp_extract_all(body, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))
+    return F.when(text.rlike(_REWRITTEN_FRACTION), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
+def read_body(body: Column) -> Column:
+    """The body's members and the end marker: struct<body map<string,string>, end string>."""
+    return F.from_json(_wrapped(body), "body map<string,string>, end string", _OPTIONS)
+
+
+def parsed_body(read: Column, body: Column) -> Column:
+    """Status (bad_json, not_object, ok), the five field texts and the absent keys.
+
+    ``read`` is the result of ``read_body``.  A null body is bad JSON.  Of repeated keys the
+    last one counts.  Fields are null when absent or JSON null; ``absent`` tells which.
+    """
+    members = read["body"]
+    alone = ~(members.isNull() | body.rlike(_MEMBER_AFTER_OBJECT)) | (F.size(F.json_object_keys(_wrapped(body))) == 2)
+    whole = F.coalesce((read["end"] == F.md5(body)) & alone, F.lit(False))
+    status = (F.when(~whole | body.rlike(r"^\s*null\s*$"), "bad_json")
+              .when(members.isNull(), "not_object").otherwise("ok"))
+
+    def value(field: str) -> Column:
+        found = F.filter(F.map_entries(members), lambda e: e["key"] == field)
+        text = F.try_element_at(found, F.lit(-1))["value"]
+        return F.when(whole, _as_written(text, field, body))
+
+    absent = F.filter(F.array(*map(F.lit, FIELDS)), lambda f: ~F.array_contains(F.map_keys(members), f))
+    return F.struct(status.alias("status"), *[value(f).alias(f) for f in FIELDS],
+                    F.when(status == "ok", absent).alias("absent"))
+
+
+def numeric_value(text: Column) -> Column:
+    """Finite value of a decimal numeral, outer white space allowed; null for any other text."""
+    numeral = strip_outer(text)
+    x = F.when(numeral.rlike(_DECIMAL_NUMERAL), numeral.try_cast("double"))
+    return F.when(F.abs(x) < float("inf"), x)

@@ -3,10 +3,8 @@
 A request body is meant to be a JSON object with ``rating``, ``votes``,
 ``runtime``, ``year`` and ``genre``.  Parsing must tell apart malformed
 JSON, JSON ``null``, non-object JSON, absent keys and keys holding ``null``,
-and must keep numbers as written.  Spark's JSON readers accept trailing text
-after the first value and rewrite numbers, so the parse itself is a small
-Arrow-batched pandas UDF around Python's strict ``json`` module; every rule
-after it is a Spark expression.
+and must keep numbers as written (``json_body``).  The parse and every rule
+after it are Spark expressions.
 
 Rules of the scoring service (first error wins):
 
@@ -29,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.dates import strip_outer
-from tabflow.functions.json_body import FIELDS, NUMERIC_FIELDS, PARSED_TYPE, parse_bodies
+from tabflow.functions.json_body import FIELDS, NUMERIC_FIELDS, numeric_value, parsed_body, read_body
 
 _LEADING_NUMBER = r"^[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 _LEADING_INTEGER = r"^[+-]?[0-9]+"
@@ -43,31 +41,12 @@ def json_media_type(content_type: str | Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-# Inputs read as fewer partitions than this are small enough to reshuffle cheaply.
-SMALL_INPUT_PARTITIONS = 64
-
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread a small, few-block input over the available task slots.
-
-    Python steps cost far more per row than JVM expressions; a small table
-    stored as one block would otherwise be parsed by a single task.  Only
-    inputs read as fewer than ``SMALL_INPUT_PARTITIONS`` partitions (and fewer
-    than the task slots) are reshuffled; a large table already arrives in many
-    partitions and is never shuffled for this.
-    """
-    if df.isStreaming:
-        return df
-    target = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_PARTITIONS)
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def bind(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row and stay computed.
 
     The columns come out of a one-row ``inline`` generator.  Filters on them
     cannot be pushed below it, so the optimizer never copies their defining
-    expressions - here the Python parse - into a pushed-down predicate, which
+    expressions - here the JSON parse - into a pushed-down predicate, which
     would evaluate them a second time.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
@@ -77,11 +56,12 @@ def with_parsed_body(df: DataFrame, content_type: str | Column, body: str | Colu
                      out: str = "_p") -> DataFrame:
     """Add the parse struct ``out``; status is unsupported_media for non-JSON content types."""
     b = F.col(body) if isinstance(body, str) else body
-    df = spread_for_python(df).withColumn("_media_ok", json_media_type(content_type))
-    media_ok = F.col("_media_ok")
-    unsupported = F.struct(F.lit("unsupported_media").alias("status"),
-                           *[F.lit(None).cast(f.dataType).alias(f.name) for f in PARSED_TYPE.fields[1:]])
-    return bind(df, **{out: F.when(media_ok, parse_bodies(F.when(media_ok, b))).otherwise(unsupported)})
+    df = bind(df, _media_ok=json_media_type(content_type))
+    df = bind(df, _read=F.when(F.col("_media_ok"), read_body(b)))
+    parsed = parsed_body(F.col("_read"), b)
+    unsupported = F.struct(F.lit("unsupported_media").alias("status"), *[F.lit(None).cast("string").alias(f) for f in FIELDS],
+                           F.lit(None).cast("array<string>").alias("absent"))
+    return bind(df, **{out: F.when(F.col("_media_ok"), parsed).otherwise(unsupported)})
 
 
 def truncate_toward_zero(x: Column) -> Column:
@@ -102,7 +82,7 @@ def with_checked_fields(df: DataFrame, parsed: str = "_p") -> DataFrame:
     return df.withColumns({
         "_st": status,
         "_missing": absent,
-        **{f"_{f}": p[f"{f}_value"] for f in NUMERIC_FIELDS},
+        **{f"_{f}": numeric_value(p[f]) for f in NUMERIC_FIELDS},
         "_genre": strip_outer(p["genre"]),
     })
 

@@ -1,11 +1,11 @@
-"""Physical plans: pruned scans, no Python steps outside request parsing, no shuffle in scoring."""
+"""Physical plans: pruned scans, no Python steps, no shuffle in scoring."""
 
 import contextlib
 import io
 import re
 
 from tabflow.operators.models import BalancedClassifier, featurize, full_pipeline
-from tabflow.plans import catalog, profiling, training
+from tabflow.plans import catalog, profiling, requests, training
 
 
 def _plan(df) -> str:
@@ -25,6 +25,11 @@ def test_catalog_plans_have_no_python_steps(spark, sf_small):
         assert _python_nodes(_plan(query(spark, sf_small))) == 0, query.__name__
 
 
+def test_request_plans_have_no_python_steps(spark, sf_small):
+    for query in (requests.parse_request_body, requests.validate_first_error, requests.validate_all_errors):
+        assert _python_nodes(_plan(query(spark, sf_small))) == 0, query.__name__
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(profiling.describe_numeric(spark, sf_small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

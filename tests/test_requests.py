@@ -12,7 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.functions.json_body import parse_body
 from tabflow.functions.requests import form_errors, with_parsed_body
 from tabflow.plans import requests as rq
 
@@ -78,15 +77,24 @@ def test_first_error_rules(spark):
     assert got[21].year == 2100.9 and got[23].genre == "Drama"
 
 
-def test_parse_keeps_numbers_as_written():
-    p = parse_body('{"rating": 6.60, "votes": 1e2, "runtime": "99", "year": true, "genre": [1, "a"], "x": 1}')
-    assert p["status"] == "ok" and p["absent"] == []
-    assert (p["rating"], p["votes"], p["runtime"], p["year"]) == ("6.60", "1e2", "99", "true")
-    assert p["genre"] == '[1, "a"]'
-    p = parse_body('{"rating": null, "votes": 1}')
-    assert p["rating"] is None and p["rating_kind"] == "null"
-    assert p["absent"] == ["runtime", "year", "genre"]
-    assert parse_body('"text"')["status"] == "not_object"
+PARSED = [
+    ('{"rating": 6.60, "votes": 1e2, "runtime": "99", "year": true, "genre": [1,"a"], "x": 1}',
+     ("ok", "6.60", "1e2", "99", "true", '[1,"a"]', [])),
+    ('{"rating": null, "votes": 1}', ("ok", None, "1", None, None, None, ["runtime", "year", "genre"])),
+    ('{"votes": 1, "votes": 2, "rating": {"a": 1}, "year": 3}', ("ok", '{"a":1}', "2", None, "3", None, ["runtime", "genre"])),
+    ("{}", ("ok", None, None, None, None, None, ["rating", "votes", "runtime", "year", "genre"])),
+    *[(body, ("not_object", *[None] * 6)) for body in ('"text"', '""', "[1, 2]", " 7 ", "true", "[]", '[{"rating": 1}]')],
+    *[(body, ("bad_json", *[None] * 6)) for body in (
+        None, "", " null ", "{'rating': 1}", '{"rating": NaN}', '{"rating": 1} junk', '{}, "x": 1', '1, "x": 1', "{}{}",
+        '{"rating": 1', '{}, "end": "x"} ', "01", '{"rating": 1,}')],
+]
+
+
+def test_parsed_bodies(spark):
+    df = with_parsed_body(_frame(spark, [("x", body, "api") for body, _ in PARSED]), F.lit("application/json"), "body")
+    got = {r.request_id: tuple(r[1:]) for r in df.select("request_id", "_p.*").collect()}
+    for i, (body, expected) in enumerate(PARSED):
+        assert got[i] == expected, (body, got[i])
 
 
 def test_form_errors(spark):
