@@ -35,8 +35,11 @@ MIN_SCORE = 0.5
 #: calls good and bad; of bad ones, how many it calls bad and good (each heuristic knows only
 #: one kind of bad text); and how many documents are good and bad.
 GOOD_PRIOR = (97.0, 3.0)
-BAD_PRIOR = (35.0, 65.0)
+BAD_PRIOR = (20.0, 80.0)
 SHARE_PRIOR = (80.0, 20.0)
+#: Praise counts as if its labeller missed at least this share of bad documents, so that the
+#: labellers of a common kind of bad text cannot clear another kind.
+LEAST_MISSED = 0.5
 
 
 def _vote(good: Column, bad: Column) -> Column:
@@ -55,20 +58,26 @@ def with_votes(df: DataFrame, text: str, name: str) -> DataFrame:
         "stops": character_count(body, ".!?。"),
         "spaces": character_count(body, " \n\t"),
         "digits": F.length(body) - F.length(F.regexp_replace(body, "[0-9]+", "")),
+        "capitals": F.length(body) - F.length(F.regexp_replace(body, r"\p{Lu}+", "")),
+        "shouts": character_count(body, "!！"),
         "odd_ends": F.size(F.split(body, r"[#*$%&<>|~^»•·\\][ \n]")) - 1,
     }
     df = df.withColumns({f"__{k}": v for k, v in measures.items()})
     df = df.withColumn("__variety", F.size(F.array_distinct("__words")) / F.pow(F.size("__words"), F.lit(0.8)))
     share = lambda measure: F.col(f"__{measure}") / F.col("__size")
     odd = F.col("__odd_ends") / F.size("__words")
+    shouts = F.col("__shouts") / (F.size("__words") + 10)  # a short text may shout once
     voted = df.withColumn(name, F.array(
         _vote(share("symbols") < 0.01, share("symbols") > 0.04),
         _vote(share("bars") < 0.002, share("bars") > 0.01),
-        _vote(share("stops") > 0.004, share("stops") < 0.0015),
+        _vote(share("stops").between(0.004, 0.1), share("stops") < 0.0015),
         _vote(share("spaces").between(0.08, 0.3), ~share("spaces").between(0.04, 0.45)),
         _vote(F.col("__variety") > 1.0, F.col("__variety") < 0.5),
+        _vote(F.col("__variety") > 1.5, F.col("__variety") < 0.3),  # strong repetition counts twice
         _vote(odd < 0.05, odd > 0.15),
-        _vote(share("digits") < 0.05, share("digits") > 0.25)))
+        _vote(share("digits") < 0.05, share("digits") > 0.25),
+        _vote(share("capitals") < 0.15, share("capitals") > 0.4),
+        _vote(shouts < 0.05, shouts > 0.2)))
     return voted.drop("__variety", *[f"__{k}" for k in measures])
 
 
@@ -94,7 +103,7 @@ def posterior(patterns: np.ndarray, model: np.ndarray) -> np.ndarray:
     A call of "good" never speaks against a document, nor a call of "bad" for it.
     """
     on_good, on_bad, share = model
-    praise = np.maximum(np.log(on_good / (1 - on_bad)), 0)
+    praise = np.maximum(np.log(on_good / np.maximum(1 - on_bad, LEAST_MISSED)), 0)
     blame = np.maximum(np.log(on_bad / (1 - on_good)), 0)
     odds = (patterns > 0) @ praise - (patterns < 0) @ blame + np.log(share[0] / (1 - share[0]))
     return 1 / (1 + np.exp(-odds))
@@ -104,13 +113,21 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
 
 
+def _length_class(letters: re.Match) -> str:
+    run = letters[0]
+    return ("ABC" if len(run) > 1 and run.isupper() else "abc")[min(len(run) // 8, 2)]
+
+
 class WordShapes(dict):
-    """Each word's shape: runs of letters as their length class, digits as 0, the rest as it is."""
+    """Each word's shape: runs of letters as their length class, digits as 0, the rest as it is.
+
+    The class of a run of capitals is a capital itself.
+    """
 
     def __missing__(self, word: str) -> str:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        letters = _LETTERS.sub(lambda m: "abc"[min(len(m[0]) // 8, 2)], word[:64])
+        letters = _LETTERS.sub(_length_class, word[:64])
         self[word] = shape = _DIGITS.sub("0", letters)
         return shape
 

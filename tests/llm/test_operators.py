@@ -177,6 +177,22 @@ def test_classifiers_on_held_out_rows(spark, sf_small):
     assert docs.count() == 1000
 
 
+def test_quality_classifier_finds_each_kind_of_bad_text(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
+    prose = lambda: " ".join(" ".join(word() for _ in range(9)).capitalize() + "." for _ in range(12))
+    # All texts are made up for the test, the bad ones too.
+    bad = {"shouts": lambda: " ".join(word().upper() + "!!" for _ in range(90)),
+           "repeats": lambda: " ".join((word() + " ") * 40 for _ in range(3)) + ".",
+           "symbols": lambda: " ".join(word() + "$$$" for _ in range(90)),
+           "bars": lambda: " | ".join(word() for _ in range(90)) + "."}
+    rows = [(kind, make()) for kind, make in bad.items() for _ in range(12)] + [("good", prose()) for _ in range(300)]
+    df = spark.createDataFrame(rows, "kind string, text string")
+    score = quality_classifier.quality_score(F.col("text"), quality_classifier.fit(df))
+    kept = df.select("kind", (score >= quality_classifier.MIN_SCORE).cast("int").alias("kept")).groupBy("kind").agg(F.sum("kept"))
+    assert dict(map(tuple, kept.collect())) == {"good": 300, "shouts": 0, "repeats": 0, "symbols": 0, "bars": 0}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules.apply_rules(empty).count() == 0
