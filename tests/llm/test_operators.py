@@ -193,6 +193,16 @@ def test_quality_classifier_finds_each_kind_of_bad_text(spark):
     assert dict(map(tuple, kept.collect())) == {"good": 300, "shouts": 0, "repeats": 0, "symbols": 0, "bars": 0}
 
 
+def test_quality_features_cover_long_words():
+    shapes = quality_classifier.WordShapes()
+    start = "語" * 70
+    ids = [set(quality_classifier.features(start + end, shapes)[0].tolist()) for end in ("", "。語語。", "$$$a$$$b")]
+    assert ids[0] != ids[1] != ids[2] != ids[0]
+    assert max(map(len, shapes)) <= quality_classifier.LONG_WORD
+    as_words, as_one = (quality_classifier.features(gap.join(["語語語。"] * 40), shapes) for gap in (" ", ""))
+    assert as_words[0].tolist() == as_one[0].tolist() and as_words[1].tolist() == as_one[1].tolist()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules.apply_rules(empty).count() == 0
