@@ -3,7 +3,8 @@
 A fingerprint tells how alike two texts are in edit distance, not only in vocabulary.  The
 text's k-mers of words are numbered by occurrence, so repeats count; their hashes fall into
 slots, each slot keeps its smallest few, puts them back into text order and hashes the
-tuple.  Moving or editing passages changes tuples even where the set of k-mers stays.
+tuple.  A slot that holds too few, as most do in a short text, takes the smallest of the
+slots that follow.  Moving or editing passages changes tuples even where the set of k-mers stays.
 
 Equal texts have equal fingerprints.  A null text counts as empty; texts without words
 have the empty fingerprint, which is fully like itself and unlike any other.
@@ -19,14 +20,15 @@ from tabflow.llm.corpus import documents
 KMER_WORDS = 3
 SLOTS = 64
 TUPLE_SIZE = 2
-#: Low bits of a packed k-mer that hold its place in the text; the others hold its hash.
-PLACE_BITS = 22
+#: Low bits of a packed k-mer that hold its place in the text, enough for the longest array;
+#: the others hold its hash.
+PLACE_BITS = 31
 
 
 def _packed(digest: Column, place: Column) -> Column:
     """A hash's high bits and a place in the text as one non-negative number, cheap to sort."""
     high = F.shiftleft(F.shiftrightunsigned(digest, PLACE_BITS + 1), PLACE_BITS)
-    return high.bitwiseOR(F.least(place.cast("long"), F.lit((1 << PLACE_BITS) - 1).cast("long")))
+    return high.bitwiseOR(place.cast("long"))
 
 
 def _digest(packed: Column) -> Column:
@@ -70,7 +72,9 @@ def with_fingerprint(df: DataFrame, text: str, name: str, slots: int = SLOTS, tu
                      lambda i: i.isNotNull())
 
     def signature(i: Column) -> Column:
-        members = F.filter(F.slice(F.col(chosen), i + 1, tuple_size), lambda x: slot(x) == slot(pick(i)))
+        # What follows a slot's own are the next slots' smallest; after the last slot comes the first.
+        ahead = F.sequence(i, i + F.least(F.size(chosen), F.lit(tuple_size)) - 1)
+        members = F.transform(ahead, lambda j: pick(j % F.size(chosen)))
         in_order = F.sort_array(F.transform(members, lambda x: F.struct(_place(x).alias("p"), _digest(x).alias("h"))))
         return F.xxhash64(slot(pick(i)), F.transform(in_order, lambda x: x["h"]))
 
