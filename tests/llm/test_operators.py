@@ -203,6 +203,21 @@ def test_quality_features_cover_long_words():
     assert as_words[0].tolist() == as_one[0].tolist() and as_words[1].tolist() == as_one[1].tolist()
 
 
+def test_toxicity_sample_takes_copies_once(spark, monkeypatch):
+    # The texts and labels are made up for the test.
+    rows = [(f"text {i}", i % 2, "en") for i in range(40)]
+    first = spark.createDataFrame(rows, "text string, toxic int, lang string").orderBy(F.xxhash64("text")).first()
+    copies = [(first.text, first.toxic, lang) for lang in ("en", "fr", None) for _ in range(30)]
+    seen = []
+    train = toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda hashes, labels: seen.extend(h.tobytes() for h in hashes) or train(hashes, labels))
+    toxicity.fit(spark.createDataFrame(rows + copies, "text string, toxic int, lang string"), sample_rows=20)
+    with_copies = sorted(seen)
+    seen.clear()
+    toxicity.fit(spark.createDataFrame(rows, "text string, toxic int, lang string"), sample_rows=20)
+    assert with_copies == sorted(seen) and len(set(seen)) == len(seen) > 20
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules.apply_rules(empty).count() == 0
