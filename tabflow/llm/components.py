@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.corpus import stored
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, root) for every node of ``edges`` (columns a, b); root is the component's least node.
 
     Each round links every node's neighbours to the least of them, first the larger and then
     the smaller ones, until every component is a star around its least node.  Both steps are
     aggregations and joins, so a node with very many neighbours is no single task's work.
+    Components that are unfinished after ``max_rounds``, if given, are an error.
     """
     def star(e: DataFrame, larger: bool) -> DataFrame:
         both = e.union(e.select("b", "a")) if larger else e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -27,7 +30,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
 
     edges = stored(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct(), "edges")
     before = None
-    for _ in range(max_rounds):
+    for done in itertools.count():
+        if done == max_rounds:
+            raise RuntimeError(f"connected components are unfinished after {max_rounds} rounds")
         edges = stored(star(star(edges, True), False), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
