@@ -30,7 +30,8 @@ FROM token_positions JOIN vocabulary USING (id) GROUP BY doc ORDER BY doc
 """
 WORDS_PER_QUERY = 25_000
 LONG_WORD_BYTES = 64
-CACHED_PIECES = 700_000
+#: Memory that remembered pieces may take in a worker, and what one takes beside its text and ids.
+CACHED_BYTES, PIECE_BYTES = 128 << 20, 200
 ROWS_PER_SLICE = 500
 
 
@@ -62,6 +63,7 @@ class ByteBpe:
         self.split = regex.compile(PATTERN).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = merge_table(ranks)
         words = pa.table({"id": list(ranks.values()), "text": [t.decode("latin-1") for t in ranks]})
@@ -96,11 +98,13 @@ class ByteBpe:
                 ids.update(zip(part, self.encode_words([words[w] for w in part], sql)))
         for p, found in new.items():
             self.pieces[p] = b"".join([ids[w] for w in found])
+            self.held += PIECE_BYTES + len(p) + len(self.pieces[p])
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         cut = [safe_pieces(t) for t in texts]
-        if len(self.pieces) > CACHED_PIECES:
+        if self.held > CACHED_BYTES:
             self.pieces.clear()
+            self.held = 0
         self.learn({p for pieces in cut for p in pieces})
         rows = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
         offsets = np.cumsum([0, *map(len, rows)]) // 4
@@ -154,10 +158,22 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     return arrow_udf(texts, "binary", ArrowUDFType.SCALAR_ITER)(ids)
 
 
+def encode_and_decode(text: Column, vocabulary: bytes) -> Column:
+    """struct<ids array<int>, decoded binary> of each text, from one worker and one vocabulary in memory."""
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(vocabulary)
+        for texts in batches:
+            for i in range(0, len(texts), ROWS_PER_SLICE):
+                ids = coder.encode([t or "" for t in texts.slice(i, ROWS_PER_SLICE).to_pylist()])
+                yield pa.StructArray.from_arrays([ids, coder.decode(ids)], ["ids", "decoded"])
+
+    return arrow_udf(coded, "struct<ids:array<int>,decoded:binary>", ArrowUDFType.SCALAR_ITER)(text)
+
+
 def document_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: token count, digest of its ids (decimal, comma-separated) and of the decoded bytes."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = documents(spark, data_dir).select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    coded = documents(spark, data_dir).select("doc_id", encode_and_decode(F.col("text"), vocabulary).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))

@@ -138,8 +138,10 @@ def test_byte_bpe_round_trip_equals_the_library(spark):
     rows = ODD + made_up_texts(6, 20)
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    df = spark.createDataFrame(list(enumerate(rows)), "i int, text string").select("i", byte_bpe.encode(F.col("text"), data).alias("ids"))
-    for r in df.select("i", "ids", byte_bpe.decode(F.col("ids"), data).alias("back")).collect():
+    df = spark.createDataFrame(list(enumerate(rows)), "i int, text string").select(
+        "i", byte_bpe.encode(F.col("text"), data).alias("ids"), byte_bpe.encode_and_decode(F.col("text"), data).alias("both"))
+    for r in df.select("i", "ids", "both", byte_bpe.decode(F.col("ids"), data).alias("back")).collect():
+        assert (r.both.ids, r.both.decoded) == (r.ids, r.back)
         assert r.ids == library.encode_ordinary(rows[r.i] or "") and bytes(r.back).decode() == (rows[r.i] or "")
 
 
@@ -211,10 +213,12 @@ def test_toxicity_sample_takes_copies_once(spark, monkeypatch):
     seen = []
     train = toxicity.train
     monkeypatch.setattr(toxicity, "train", lambda hashes, labels: seen.extend(h.tobytes() for h in hashes) or train(hashes, labels))
-    toxicity.fit(spark.createDataFrame(rows + copies, "text string, toxic int, lang string"), sample_rows=20)
+    fit = lambda found: toxicity.fit(*[spark.createDataFrame([(i, *r) for i, r in enumerate(found)], "doc_id int, text string, toxic int, lang string")] * 2,
+                                     sample_rows=20)
+    fit(rows + copies)
     with_copies = sorted(seen)
     seen.clear()
-    toxicity.fit(spark.createDataFrame(rows, "text string, toxic int, lang string"), sample_rows=20)
+    fit(rows)
     assert with_copies == sorted(seen) and len(set(seen)) == len(seen) > 20
 
 
@@ -227,5 +231,7 @@ def test_empty_tables(spark):
     assert packing.pack(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert fingerprints.with_next(empty, "doc_id", ["text"]).count() == 0
     assert empty.select(quality_classifier.quality_score(F.col("text"), quality_classifier.fit(empty))).count() == 0
-    model = toxicity.fit(empty.withColumn("toxic", F.lit(1)))
+    assert empty.select(token_counts.token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json"))).count() == 0
+    assert empty.select(byte_bpe.encode_and_decode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))).collect() == []
+    model = toxicity.fit(empty, empty.withColumn("toxic", F.lit(1)))
     assert empty.select(toxicity.toxicity_score(F.col("text"), model)).count() == 0
