@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.dates import strip_outer
-from tabflow.functions.json_body import FIELDS, NUMERIC_FIELDS, numeric_value, parsed_body, read_body
+from tabflow.functions.json_body import (
+    FIELDS, NUMERIC_FIELDS, mark_for, numeric_value, parsed_body, read_body, whole_body, wrapped_body,
+)
 
 _LEADING_NUMBER = r"^[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 _LEADING_INTEGER = r"^[+-]?[0-9]+"
@@ -56,9 +58,12 @@ def with_parsed_body(df: DataFrame, content_type: str | Column, body: str | Colu
                      out: str = "_p") -> DataFrame:
     """Add the parse struct ``out``; status is unsupported_media for non-JSON content types."""
     b = F.col(body) if isinstance(body, str) else body
-    df = bind(df, _media_ok=json_media_type(content_type))
-    df = bind(df, _read=F.when(F.col("_media_ok"), read_body(b)))
-    parsed = parsed_body(F.col("_read"), b)
+    df = bind(df, _mark=F.when(json_media_type(content_type), mark_for(b)), _media_ok=json_media_type(content_type))
+    mark, wrapped, read = F.col("_mark"), F.col("_wrapped"), F.col("_read")
+    df = bind(df, _wrapped=wrapped_body(b, mark))
+    df = bind(df, _read=read_body(wrapped))
+    df = bind(df, _whole=whole_body(read, wrapped, b, mark))
+    parsed = parsed_body(read, F.col("_whole"), b, mark)
     unsupported = F.struct(F.lit("unsupported_media").alias("status"), *[F.lit(None).cast("string").alias(f) for f in FIELDS],
                            F.lit(None).cast("array<string>").alias("absent"))
     return bind(df, **{out: F.when(F.col("_media_ok"), parsed).otherwise(unsupported)})
@@ -79,12 +84,8 @@ def with_checked_fields(df: DataFrame, parsed: str = "_p") -> DataFrame:
     status = p["status"]
     absent = F.when(status == "not_object", F.lit(",".join(FIELDS))).when(
         F.size(p["absent"]) > 0, F.array_join(p["absent"], ","))
-    return df.withColumns({
-        "_st": status,
-        "_missing": absent,
-        **{f"_{f}": numeric_value(p[f]) for f in NUMERIC_FIELDS},
-        "_genre": strip_outer(p["genre"]),
-    })
+    return bind(df, _st=status, _missing=absent, **{f"_{f}": numeric_value(p[f]) for f in NUMERIC_FIELDS},
+                _genre=strip_outer(p["genre"]))
 
 
 def first_error(vocabulary: list[str]) -> Column:

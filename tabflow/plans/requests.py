@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.requests import (
-    FIELDS, NUMERIC_FIELDS, first_error, form_errors, with_checked_fields, with_parsed_body,
+    FIELDS, NUMERIC_FIELDS, bind, first_error, form_errors, with_checked_fields, with_parsed_body,
 )
 from tabflow.operators.encode import indicator
 from tabflow.operators.scale import FROZEN_STATS, drift_rows, zscore
@@ -22,7 +22,6 @@ from tabflow.sources.tables import read_table
 
 # Order of the numeric features in the model's feature vector.
 FEATURE_NUMERIC_ORDER = ["runtime", "rating", "votes", "year"]
-VOCABULARY_LIMIT = 10_000
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +29,9 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_slots(spark: SparkSession, data_dir: str) -> list[str]:
-    """The accepted genres in feature-slot order (a small, size-checked table)."""
+    """The accepted genres in feature-slot order: one name for each genre indicator of the model."""
     vocab = read_table(spark, data_dir, "genre_vocabulary", GENRE_VOCABULARY)
-    rows = vocab.orderBy("feature_slot").limit(VOCABULARY_LIMIT + 1).collect()
-    if len(rows) > VOCABULARY_LIMIT:
-        raise ValueError("genre vocabulary is larger than expected")
-    return [r["genre"] for r in rows]
+    return [r["genre"] for r in vocab.orderBy("feature_slot").collect()]
 
 
 def with_parse(requests: DataFrame) -> DataFrame:
@@ -44,7 +40,7 @@ def with_parse(requests: DataFrame) -> DataFrame:
 
 def validate(requests: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Request columns plus valid, error_kind, error_field and the parsed values."""
-    checked = with_checked_fields(with_parse(requests)).withColumn("_e", first_error(vocabulary))
+    checked = bind(with_checked_fields(with_parse(requests)), _e=first_error(vocabulary))
     valid = F.col("_e").isNull()
     return checked.select(
         *requests.columns, valid.alias("valid"),

@@ -24,9 +24,6 @@ def _reject(name):
     raise ValueError(name)
 
 
-SKIP = object()
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_parse_request_body(spark, data_root, folder):
     d = os.path.join(data_root, folder)
@@ -54,8 +51,8 @@ def test_parse_request_body(spark, data_root, folder):
                     vals.append("true" if v else "false")
                 elif isinstance(v, str):
                     vals.append(v)
-                else:
-                    vals.append(SKIP)
+                else:  # lists and objects keep the numbers as written; Python kept them as text
+                    vals.append(re.sub(r'"(-?[0-9][0-9.eE+-]*)"', r"\1", json.dumps(v, separators=(",", ":"), ensure_ascii=False)))
             expected.append((rid, "ok", *vals, tuple(f for f in FIELDS if f not in data)))
     got = {}
     for r in requests.parse_request_body(spark, d).collect():
@@ -69,9 +66,7 @@ def test_parse_request_body(spark, data_root, folder):
     for rid in exp:
         for g, e in zip(sorted(got[rid], key=repr), sorted(exp[rid], key=repr)):
             assert g[:2] == e[:2], (g, e)
-            # Arrays and objects are re-serialized JSON; only their presence is compared.
-            assert all(gv is not None if ev is SKIP else gv == ev for gv, ev in zip(g[2:7], e[2:7])), (g, e)
-            assert g[7] == e[7]
+            assert g == e
 
 
 _LEADING = re.compile(r"[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)")

@@ -82,11 +82,15 @@ PARSED = [
      ("ok", "6.60", "1e2", "99", "true", '[1,"a"]', [])),
     ('{"rating": null, "votes": 1}', ("ok", None, "1", None, None, None, ["runtime", "year", "genre"])),
     ('{"votes": 1, "votes": 2, "rating": {"a": 1}, "year": 3}', ("ok", '{"a":1}', "2", None, "3", None, ["runtime", "genre"])),
+    ('{"rating": 6.5, "x": {"rating": 6.50}, "genre": [6.60, {"a": -0.0}], "votes": 1e400}', ("ok", "6.5", "1e400", None, None, '[6.60,{"a":-0.0}]', ["runtime", "year"])),
+    ('{"x": {"rating": 6.50}, "rating": "6.5", "genre": "a \\"1.50\\" \\\\", "year": "\\u00911"}', ("ok", "6.5", None, None, "\x911", 'a "1.50" \\', ["votes", "runtime"])),
+    ('{"rating": 1.0, "genre": "\x91"}', ("ok", "1.0", None, None, None, "\x91", ["votes", "runtime", "year"])),
     ("{}", ("ok", None, None, None, None, None, ["rating", "votes", "runtime", "year", "genre"])),
     *[(body, ("not_object", *[None] * 6)) for body in ('"text"', '""', "[1, 2]", " 7 ", "true", "[]", '[{"rating": 1}]')],
     *[(body, ("bad_json", *[None] * 6)) for body in (
         None, "", " null ", "{'rating': 1}", '{"rating": NaN}', '{"rating": 1} junk', '{}, "x": 1', '1, "x": 1', "{}{}",
-        '{"rating": 1', '{}, "end": "x"} ', "01", '{"rating": 1,}')],
+        '{"rating": 1', '{}, "end": "x"} ', "01", '{"rating": 1,}', '{"rating": 01}', '{"rating": 1.}',
+        '{"rating": +1}', '{"rating": -}', '{"rating": 1e}', '{1: 2}', '{"rating": 1 2}', '{"rating": 1-2}', '{"rating": .5}')],
 ]
 
 
@@ -99,13 +103,15 @@ def test_parsed_bodies(spark):
 
 def test_form_errors(spark):
     rows = [("x", _body(rating=11, votes=-1), "form"), ("x", _body(rating="", year="2100.9"), "form"),
-            ("x", "broken", "form"), ("x", _body(rating="12abc", year=" 1899"), "form")]
+            ("x", "broken", "form"), ("x", _body(rating="12abc", year=" 1899"), "form"),
+            ("x", _body().replace("7", "1e400").replace(" 10,", " -1e400,"), "form")]
     df = with_parsed_body(_frame(spark, rows), F.lit("application/json"), "body")
     got = {r.request_id: r.e for r in df.select("request_id", form_errors(F.col("_p")).alias("e")).collect()}
     assert got[0] == ["rating_range", "votes_negative"]
     assert got[1] == ["rating_required"]
     assert got[2] == [f"{f}_required" for f in ("rating", "votes", "runtime", "year", "genre")]
     assert got[3] == ["rating_range", "year_range"]
+    assert got[4] == ["rating_range", "votes_negative"]
 
 
 # ---------------------------------------------------------------- brute force
