@@ -5,11 +5,12 @@ whole text must parse as a non-empty list whose first element is a record
 with a string ``name``; anything else (null, ``[]``, junk, truncated text,
 Python-only literals such as ``None``, a bare record, a list of plain
 strings, a missing or non-string name, text after the list) gives
-``Unknown``.  Everything runs as JVM expressions with one parse per row.
+``Unknown``.  Later elements and other members, repeated ones included, do not
+matter.  Everything runs as JVM expressions: one parse of the text, one of its first record.
 
-Jackson stops after the first complete value, so the text is parsed as the
-first element of a wrapping list that ends in a marker: the text was exactly
-one value only when that list has two elements and the second is the marker.
+Jackson stops after the first complete value, so the text is parsed as a member of
+an object that ends in a marker.  Text that could add members of its own is
+accepted only if the object has exactly two.
 """
 
 from __future__ import annotations
@@ -19,19 +20,16 @@ from pyspark.sql import functions as F
 
 UNKNOWN_GENRE = "Unknown"
 _MARKER = "~end of list~"
+_SCHEMA = "genres array<string>, end string"
+_LIST_OF_RECORDS = r"^\s*\[\s*\{"
+_MEMBER_AFTER_LIST = r"""\]\s*,\s*["']"""
 
 
 def first_genre(genres: str | Column) -> Column:
     text = F.col(genres) if isinstance(genres, str) else genres
-    wrapped = F.concat(F.lit("["), text, F.lit(f', "{_MARKER}"]'))
-    outer = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
-    listed = F.try_element_at(outer, F.lit(1))
-    first = F.variant_get(listed, "$[0]", "variant")
-    name = F.variant_get(first, "$.name", "variant")
-    ok = ((F.size(outer) == 2)
-          & (F.try_variant_get(F.try_element_at(outer, F.lit(2)), "$", "string") == _MARKER)
-          & F.schema_of_variant(listed).startswith("ARRAY")
-          & F.schema_of_variant(first).startswith("OBJECT")
-          & (F.schema_of_variant(name) == F.lit("STRING")))
-    return F.when(F.coalesce(ok, F.lit(False)),
-                  F.variant_get(first, "$.name", "string")).otherwise(F.lit(UNKNOWN_GENRE))
+    wrapped = F.concat(F.lit('{"genres":'), text, F.lit(f',"end":"{_MARKER}"}}'))
+    read = F.from_json(wrapped, _SCHEMA, {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
+    name = F.from_json(F.get(read["genres"], F.lit(0)), "name variant")["name"]
+    ok = ((read["end"] == _MARKER) & text.rlike(_LIST_OF_RECORDS) & (F.schema_of_variant(name) == "STRING")
+          & (~text.rlike(_MEMBER_AFTER_LIST) | (F.size(F.json_object_keys(wrapped)) == 2)))
+    return F.when(F.coalesce(ok, F.lit(False)), F.variant_get(name, "$", "string")).otherwise(F.lit(UNKNOWN_GENRE))

@@ -8,9 +8,8 @@
   per-weight form, with standardization off.
 * The model input is a small canonical frame - ``runtime``, ``rating``,
   ``votes``, ``year`` (already standardized) and ``genre`` - turned into
-  the feature vector by a ``SQLTransformer`` and a ``VectorAssembler``
-  stored in the saved ``PipelineModel``, so training and scoring share one
-  artifact with its feature order.
+  a sparse feature vector by stages stored in the saved ``PipelineModel``,
+  so training and scoring share one artifact with its feature order.
 * Grid search runs MLlib's ``CrossValidator`` with a precomputed fold
   column, the macro-F1 evaluator, and parallel candidate fits.
 """
@@ -24,7 +23,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -39,22 +38,19 @@ FAMILIES = ["Logistic Regression", "Decision Tree", "Random Forest"]
 MAX_BINS = 256
 
 
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def featurizer(genres: list[str], features_col: str = "features") -> list:
     """Stages turning the canonical model input into the feature vector.
 
     Feature order: runtime, rating, votes, year, then one indicator per
-    genre in the given (code point) order.
+    genre in the given (code point) order; all are 0 for any other genre.
     """
-    names = [f"_f{i}" for i in range(len(NUMERIC_FEATURES) + len(genres))]
-    exprs = [f"CAST({c} AS DOUBLE) AS {n}" for c, n in zip(NUMERIC_FEATURES, names)]
-    exprs += [f"CAST(coalesce(genre = {_sql_string(g)}, false) AS DOUBLE) AS {n}"
-              for g, n in zip(genres, names[len(NUMERIC_FEATURES):])]
-    sql = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
-    return [sql, VectorAssembler(inputCols=names, outputCol=features_col)]
+    if not genres:
+        return [VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol=features_col)]
+    index = StringIndexerModel.from_labels(genres, inputCol="genre", outputCol="_genre_index", handleInvalid="keep")
+    # The encoder takes the number of genres from the index column's description, not from rows.
+    described = index.transform(SparkSession.active().createDataFrame([], "genre string"))
+    flags = OneHotEncoder(inputCols=["_genre_index"], outputCols=["_genre_flags"], dropLast=True).fit(described)
+    return [index, flags, VectorAssembler(inputCols=[*NUMERIC_FEATURES, "_genre_flags"], outputCol=features_col)]
 
 
 class BalancedClassifier(Estimator):
@@ -93,10 +89,11 @@ class BalancedClassifier(Estimator):
                                       seed=seed, weightCol="weight")
 
     def _fit(self, dataset: DataFrame):
-        weights = balanced_weights(class_counts(dataset, "label"))
+        counts = class_counts(dataset, "label")
+        weights = balanced_weights(counts)
         m = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(v))])
         weighted = dataset.withColumn("weight", F.element_at(m, F.col("label")).cast("double"))
-        total = float(sum(weights[c] * n for c, n in class_counts(dataset, "label").items() if c in weights))
+        total = float(sum(weights[c] * n for c, n in counts.items() if c in weights))
         return self._inner(total).fit(weighted)
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import as_double
@@ -187,6 +187,26 @@ def exact_medians(df: DataFrame, columns: list[str], **kw) -> dict[str, float |
     return {c: v[0] for c, v in exact_quantiles(df, columns, [0.5], **kw).items()}
 
 
+def group_medians(df: DataFrame, groups: list[str], column: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """groups..., median: the exact median of ``column`` in every group, missing values left out.
+
+    ``percentile_approx`` brackets the middle of each group.  Only values inside the bracket are
+    told apart, each distinct one with its count; all smaller ones are a single count.  So the
+    part of a group that must be put in order is about ``4 / accuracy`` of it.
+    """
+    values = df.select(*groups, as_double(column).alias("_x")).where(F.col("_x").isNotNull())
+    near = 2.0 / accuracy
+    middle = values.groupBy(*groups).agg(F.count("*").alias("_n"), F.percentile_approx("_x", [0.5 - near, 0.5 + near], accuracy).alias("_b"))
+    middle = middle.withColumnsRenamed({g: f"_{i}" for i, g in enumerate(groups)})
+    same = [F.col(g).eqNullSafe(F.col(f"_{i}")) for i, g in enumerate(groups)]
+    inside = values.join(middle, same).where(F.col("_x") <= F.col("_b")[1])
+    counts = inside.groupBy(*groups, "_n", F.when(F.col("_x") >= F.col("_b")[0], F.col("_x")).alias("_v")).agg(F.count("*").alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*groups).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("_upto", upto)
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+    return ranked.groupBy(*groups).agg(((at(F.floor((F.col("_n") - 1) / 2)) + at(F.floor(F.col("_n") / 2))) / 2).alias("median"))
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                      accuracy: int = DEFAULT_ACCURACY) -> dict[str, tuple[int, list[float | None]]]:
     """Approximate quantiles in one pass: values whose rank lies within

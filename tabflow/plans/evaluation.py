@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.functions.genres import UNKNOWN_GENRE, first_genre
 from tabflow.functions.labels import CLASS_NAMES, class_entry_name, decode_class
 from tabflow.operators import metrics
+from tabflow.plans.catalog import CATALOG_STAGES_SQL, load_catalog
 from tabflow.sources.schemas import MODEL_PREDICTIONS
 from tabflow.sources.tables import read_table
 
@@ -91,6 +93,36 @@ def model_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.round(F.col("f1") - F.lag("f1").over(w), 4).alias("change"))
 
 
+def film_genres(films: DataFrame) -> DataFrame:
+    """One genre per film_id: the least known main genre of its catalog rows, null if none is known."""
+    genre = first_genre("genres")
+    return films.groupBy("film_id").agg(F.min(F.nullif(genre, F.lit(UNKNOWN_GENRE))).alias("genre"))
+
+
+def model_quality_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, accuracy and macro F1 per run, model and main genre of the films.
+
+    The catalog is reduced to one genre per film first, so exports of one film never multiply
+    its predictions.
+    """
+    genres = film_genres(load_catalog(spark, data_dir))
+    rows = load_predictions(spark, data_dir).join(genres, "film_id", "left").withColumn("genre", F.coalesce("genre", F.lit(UNKNOWN_GENRE)))
+    return metrics.group_metrics(rows, [*GROUP, "genre"]).select(*GROUP, "genre", "rows", "accuracy", "f1")
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, model, class and tenth of probability: how often the class came true.
+
+    Bins begin at the doubles 0.1, 0.2, ...; a probability of 1 is in the last one.
+    """
+    entry = F.posexplode(F.slice("probability", 1, len(CLASS_NAMES))).alias("code", "p")
+    pairs = load_predictions(spark, data_dir).select(*GROUP, "label", entry).where("p >= 0 and p <= 1")
+    bins = sum((F.col("p") >= F.lit(k / 10)).cast("int") for k in range(1, 10))
+    return (pairs.groupBy(*GROUP, decode_class("code").alias("class"), bins.alias("bin"))
+            .agg(F.count("*").alias("rows"), F.avg("p").alias("mean_probability"),
+                 F.avg((F.col("label") == F.col("code")).cast("double")).alias("observed_share")))
+
+
 def probability_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole percentages per class in display order Hit, Average, Flop."""
     df = load_predictions(spark, data_dir)
@@ -200,3 +232,24 @@ SELECT model_name, run_id, run_order, f1,
        round(f1 - lag(f1) OVER (PARTITION BY model_name ORDER BY run_order), 4) AS change
 FROM g JOIN r USING (run_id)
 """
+
+MODEL_QUALITY_BY_GENRE_SQL = CATALOG_STAGES_SQL + """
+, g AS (SELECT film_id, min(genre) FILTER (WHERE genre <> 'Unknown') AS genre FROM sel GROUP BY film_id),
+p AS (SELECT run_id, model_name, coalesce(genre, 'Unknown') AS genre, label, prediction FROM model_predictions LEFT JOIN g USING (film_id)),
+c AS (
+  SELECT run_id, model_name, genre, code, COUNT(*) FILTER (WHERE label = code) AS support,
+         COUNT(*) FILTER (WHERE prediction = code) AS predicted, COUNT(*) FILTER (WHERE label = code AND prediction = code) AS tp
+  FROM p, (VALUES (0), (1), (2)) t(code) GROUP BY ALL)
+SELECT run_id, model_name, genre, SUM(support)::BIGINT, SUM(tp) / SUM(support),
+       avg(2 * tp / (support + predicted)) FILTER (WHERE support + predicted > 0)
+FROM c GROUP BY ALL
+"""
+
+PROBABILITY_CALIBRATION_SQL = """
+WITH pairs AS (
+  SELECT run_id, model_name, label, code, probability[code + 1] AS p FROM model_predictions, (VALUES (0), (1), (2)) t(code)
+), binned AS (
+  SELECT *, (SELECT max(k) FROM range(10) r(k) WHERE k / 10 <= p) AS bin FROM pairs WHERE NOT isnan(p) AND p BETWEEN 0 AND 1)
+SELECT run_id, model_name, ['Average', 'Flop', 'Hit'][code + 1], bin::INTEGER, COUNT(*), avg(p), avg((label = code)::INTEGER)
+FROM binned GROUP BY ALL
+"""

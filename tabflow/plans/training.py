@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +42,9 @@ PARALLELISM = 4
 
 @dataclass
 class TrainingSet:
-    prep: PreparedCatalog
     data: DataFrame  # film_id, label, runtime, rating, votes, year, genre, split, fold (train rows)
+    genres: list[str]  # one feature each, in this order
+    statistics: dict = field(default_factory=dict)  # medians and scaling that the rows were prepared with
 
     @property
     def train(self) -> DataFrame:
@@ -55,7 +56,7 @@ class TrainingSet:
 
     @property
     def num_features(self) -> int:
-        return len(NUMERIC_FEATURES) + len(self.prep.genres)
+        return len(NUMERIC_FEATURES) + len(self.genres)
 
 
 def model_rows(prep: PreparedCatalog) -> DataFrame:
@@ -63,18 +64,27 @@ def model_rows(prep: PreparedCatalog) -> DataFrame:
     return prep.full.select("film_id", "label", *NUMERIC_FEATURES, "genre", ROW_KEY)
 
 
+ROW_KEYS = [ROW_KEY, "film_id"]
+
+
 def split_rows(prep: PreparedCatalog) -> DataFrame:
-    return stratified_split(model_rows(prep), "label", TEST_FRACTION, SEED, keys=[ROW_KEY, "film_id"])
+    return stratified_split(model_rows(prep), "label", TEST_FRACTION, SEED, keys=ROW_KEYS)
 
 
-def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    prep = prepare_catalog_frame(spark, data_dir)
+def with_split_and_folds(spark: SparkSession, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with their split and, in the training split, their fold; checkpointed and cached for the many fits."""
     checkpoint_root(spark)
-    split = split_rows(prep)
-    train = stratified_folds(split.where(F.col("split") == "train"), "label", FOLDS, SEED, keys=[ROW_KEY, "film_id"])
+    split = stratified_split(rows, "label", TEST_FRACTION, SEED, keys=keys)
+    train = stratified_folds(split.where(F.col("split") == "train"), "label", FOLDS, SEED, keys=keys)
     test = split.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    data = train.unionByName(test).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    return TrainingSet(prep, data)
+    return train.unionByName(test).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    prep = prepare_catalog_frame(spark, data_dir)
+    data = with_split_and_folds(spark, model_rows(prep), ROW_KEYS)
+    prep.cleaned.unpersist()
+    return TrainingSet(data, prep.genres, {"scaling": {k: list(v) for k, v in prep.moments.items()}, "medians": prep.medians})
 
 
 # ---------------------------------------------------------------- sampling queries
@@ -122,8 +132,8 @@ def _score_test(model, test: DataFrame, digits: int | None = None) -> DataFrame:
 def _fit_single(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     ts = training_set(spark, data_dir)
     est = BalancedClassifier(numFeatures=ts.num_features, seed=SEED, **params)
-    fitted = est.fit(featurize(ts.train, ts.prep.genres))
-    return _score_test(full_pipeline(ts.prep.genres, fitted), ts.test)
+    fitted = est.fit(featurize(ts.train, ts.genres))
+    return _score_test(full_pipeline(ts.genres, fitted), ts.test)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +165,7 @@ class FamilyResult:
 
 def tune_families(ts: TrainingSet) -> list[FamilyResult]:
     """Cross-validate the three families concurrently over one cached, featurized training set."""
-    train = featurize(ts.train.select(*NUMERIC_FEATURES, "genre", "label", "fold"), ts.prep.genres)
+    train = featurize(ts.train.select(*NUMERIC_FEATURES, "genre", "label", "fold"), ts.genres)
     train = train.select("features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
 
     def tune(family: str) -> FamilyResult:
@@ -206,12 +216,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def train_and_select_run(spark: SparkSession, data_dir: str, store: str | None = None) -> dict:
+    """Train on the prepared catalog; see ``select_and_save``."""
+    return select_and_save(spark, training_set(spark, data_dir), store or model_store(spark, data_dir))
+
+
+def select_and_save(spark: SparkSession, ts: TrainingSet, store: str) -> dict:
     """Tune, compare on the test split, save the winner; returns reports as DataFrames."""
-    ts = training_set(spark, data_dir)
     results = tune_families(ts)
     rows, scored = [], {}
     for r in results:
-        pipeline = full_pipeline(ts.prep.genres, r.model)
+        pipeline = full_pipeline(ts.genres, r.model)
         scored[r.family] = _score_test(pipeline, ts.test).persist(StorageLevel.MEMORY_AND_DISK)
         names = ("accuracy", "precision", "recall", "f1")
         m = metrics.group_metrics(scored[r.family], []).select(*[F.round(c, 4).alias(c) for c in names]).first()
@@ -221,19 +235,17 @@ def train_and_select_run(spark: SparkSession, data_dir: str, store: str | None =
     for i, row in enumerate(rows):
         row.append(i == best)
     winner = results[best]
-    store = store or model_store(spark, data_dir)
     metadata = {
         "model": winner.family,
         "params": winner.candidates[winner.best_index],
-        "features": NUMERIC_FEATURES + [f"genre={g}" for g in ts.prep.genres],
-        "genres": ts.prep.genres,
+        "features": NUMERIC_FEATURES + [f"genre={g}" for g in ts.genres],
+        "genres": ts.genres,
         "classes": CLASS_NAMES,
-        "scaling": {k: list(v) for k, v in ts.prep.moments.items()},
-        "medians": ts.prep.medians,
+        **ts.statistics,
         "grid": grid_rows(results),
         "comparison": [list(r) for r in rows],
     }
-    save_model(spark, full_pipeline(ts.prep.genres, winner.model), store, metadata)
+    save_model(spark, full_pipeline(ts.genres, winner.model), store, metadata)
     chosen = scored[winner.family]
     return {
         "comparison": spark.createDataFrame([tuple(r) for r in rows], COMPARISON_SCHEMA),

@@ -51,10 +51,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if missing:
         raise MissingColumnsError(name, missing)
     return spark.read.schema(schema).parquet(path)
-
-
-def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` with whatever schema it was stored with."""
-    path = table_path(data_dir, name)
-    stored_schema(spark, path)
-    return spark.read.parquet(path)

@@ -30,6 +30,11 @@ def test_first_genre(spark):
         ('  [{"name": "Drama"}]  ', "Drama"),
         ('[{"name": "Drama"}, "x", 5]', "Drama"),
         ('[1, {"name": "Drama"}]', "Unknown"),
+        ('[{"name":"Drama"},{"id":1,"id":2}]', "Drama"),
+        ('[{"id": 1, "id": 2, "name": "Drama"}]', "Drama"),
+        ("""['{"name": "Drama"}']""", "Unknown"),
+        ('[{"name": "Drama"}], "x": [1]', "Unknown"),
+        ('[{"name": "Drama", "more": ["a"], "id": "b"}]', "Drama"),
     ]
     df = spark.createDataFrame(cases, "genres string, expected string")
     for r in df.select(first_genre("genres").alias("g"), "expected", "genres").collect():
