@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tabflow.llm.corpus import documents
-from tabflow.llm.windows import CROWDED_RUNS, Units, covered_units, flag_spans, repeated_windows, spans_table
+from tabflow.llm.windows import CROWDED_RUNS, Units, covered_units, member_spans, repeated_windows
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 16
@@ -51,12 +51,11 @@ def earlier_windows(runs: pa.Table, size: int = WINDOW_WORDS) -> pa.Table:
     owner = np.repeat(np.arange(len(rows)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     ranks = window_ranks(words, size)[starts[owner] + offset]
-    first = runs["first"].to_numpy()[owner]
+    members = runs["members"].combine_chunks()
+    first = np.minimum.reduceat(members.flatten().field("first").to_numpy(), members.offsets.to_numpy()[:-1] - members.offsets[0].as_py())
     least = np.full(ranks.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, ranks, first)
-    a, b = flag_spans(least[ranks] < first, owner, offset)
-    window = runs["start"].to_numpy()[owner] + offset
-    return spans_table(runs["digest"].take(pa.array(owner[a])).to_pylist(), window[a], window[b])
+    np.minimum.at(least, ranks, first[owner])
+    return member_spans(runs, lambda window, first: least[ranks[window]] < first)
 
 
 def remove_earlier_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = WINDOW_WORDS,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tabflow.llm.corpus import documents
-from tabflow.llm.windows import CROWDED_RUNS, Units, covered_units, flag_spans, repeated_windows, spans_table
+from tabflow.llm.windows import CROWDED_RUNS, Units, covered_units, member_spans, repeated_windows
 
 WINDOW_BYTES = 200
 GRAM_BYTES = 128
@@ -131,6 +131,7 @@ def repeated_bytes(runs: pa.Table, size: int = WINDOW_BYTES, gram: int = GRAM_BY
     bucket = np.cumsum(np.diff(minimizer, prepend=minimizer[:1]) != 0)
     # Equal runs need no sorting: all their windows repeat.  One of them meets the others.
     members: dict[tuple, list[int]] = {}
+    places = np.diff(runs["members"].combine_chunks().offsets.to_numpy())
     for i, row in enumerate(zip(bucket.tolist(), core.tolist(), runs["packed"].to_pylist())):
         members.setdefault(row, []).append(i)
     distinct = list(members)
@@ -154,8 +155,9 @@ def repeated_bytes(runs: pa.Table, size: int = WINDOW_BYTES, gram: int = GRAM_BY
         batch.clear()
 
     symbols = 0
+    repeats = {key: sum(places[i] for i in rows) > 1 for key, rows in members.items()}
     for k, key in enumerate(distinct):
-        if len(members[key]) > 1:
+        if repeats[key]:
             for i in members[key]:
                 flags[i] = np.ones(count[i], dtype=bool)
         if not alone[key[0]]:
@@ -166,14 +168,10 @@ def repeated_bytes(runs: pa.Table, size: int = WINDOW_BYTES, gram: int = GRAM_BY
             symbols = 0
     settle()
     for key in distinct:
-        if len(members[key]) > 1:
+        if repeats[key]:
             flags[members[key][0]] = np.ones(count[members[key][0]], dtype=bool)
-    owner = np.repeat(np.arange(len(runs)), count)
-    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     flat = np.concatenate([f if f is not None else np.zeros(n, dtype=bool) for f, n in zip(flags, count)])
-    a, b = flag_spans(flat, owner, offset)
-    window = runs["start"].to_numpy()[owner] + offset
-    return spans_table(runs["digest"].take(pa.array(owner[a])).to_pylist(), window[a], window[b])
+    return member_spans(runs, lambda window, _: flat[window])
 
 
 def remove_repeated_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = WINDOW_BYTES,

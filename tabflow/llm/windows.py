@@ -5,9 +5,9 @@ is the gram with the least hash inside it; equal windows have equal minimizers a
 place.  Consecutive windows with the same minimizer form a run, which travels as one packed
 string to the bucket of that minimizer - and only if the minimizer occurs in another run too.
 
-Texts that are exact copies take part once.  Runs of a minimizer that is common beyond
-``CROWDED_RUNS`` would make one bucket large; their windows are compared by 128-bit digests
-instead, which aggregate before they are shuffled.
+Texts that are exact copies take part once, and equal runs of one task's texts travel as one row
+with the places they come from.  Runs of a minimizer that more than ``CROWDED_RUNS`` runs have are
+cut once more, by the next least gram of each window, so their bucket is spread over many.
 """
 
 from __future__ import annotations
@@ -25,9 +25,14 @@ from tabflow.llm.corpus import stored
 
 CROWDED_RUNS = 20_000
 BATCH_BYTES = 8 << 20
-ROWS_PER_SLICE = 200
+#: Packed runs that a task gathers before it hands them on.
+HELD_BYTES = 32 << 20
+#: Takes the place of a crowded minimizer's hash; it comes after all others.
+LAST_GRAM = np.uint64((1 << 64) - 1)
 _PLACE_BITS = 20
-SEGMENT = "minimizer long, digest binary, first long, start int, count int, core int, packed binary"
+SEGMENT_DDL = "minimizer long, count int, core int, packed binary, members array<struct<digest:binary,first:long,start:int>>"
+SEGMENT = pa.schema([("minimizer", pa.int64()), ("count", pa.int32()), ("core", pa.int32()), ("packed", pa.binary()), (
+    "members", pa.list_(pa.struct([("digest", pa.binary()), ("first", pa.int64()), ("start", pa.int32())])))])
 SPANS = "digest binary, first_window int, last_window int"
 
 
@@ -132,7 +137,7 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
 
     last = F.lit((1 << 63) - 1)
     digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
-    rows = docs.withColumn("__digest", digest)
+    rows = docs.withColumn("__digest", digest).where(F.col("__digest").isNotNull())
     found = arrow_udf(runs, "array<struct<minimizer:long,start:int>>", ArrowUDFType.SCALAR_ITER)(F.col(text))
     texts = stored(rows.select(F.col("__digest").alias("digest"), F.coalesce(F.col(key).cast("long"), last).alias("key"), found.alias("runs"))
                    .groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.first("runs").alias("runs"))
@@ -142,40 +147,38 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
     # Counts are written first: only a join of two plain shuffles lets Spark split a very common minimizer.
     shared = stored(each.groupBy("minimizer").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     wanted = stored(each.join(shared, "minimizer").groupBy("text_id")
-                    .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("n") > crowded_runs).alias("crowded")))).alias("wanted"))
-                    .join(texts.select("text_id", "digest", "first"), "text_id").drop("text_id"), "wanted")
+                    .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("n") > crowded_runs).alias("crowded")))).alias("__wanted"))
+                    .join(texts.select("text_id", F.col("digest").alias("__digest"), F.col("first").alias("__first")), "text_id").drop("text_id"), "wanted")
 
     # One row of each text that has runs worth comparing; windows are read off the text again.
-    bodies = rows.select("__digest", F.coalesce(F.col(key).cast("long"), last).alias("__key"), F.col(text).alias("__text"))
-    chosen = (bodies.join(wanted, (F.col("__digest") == F.col("digest")) & (F.col("__key") == F.col("first")))
-              .select("digest", "first", "wanted", "__text"))
-
-    def packed(crowded: bool) -> Callable:
-        def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            grams, again = GramHashes(), GramHashes(seed=4)
-            for batch in batches:
-                for i in range(0, len(batch), ROWS_PER_SLICE):
-                    out = []
-                    for row in batch.slice(i, ROWS_PER_SLICE).to_pylist():
-                        starts = [w["start"] for w in row["wanted"] if w["crowded"] == crowded]
-                        if not starts:
-                            continue
-                        data, places = units.split(row["__text"])
-                        minimizer, start, count, core = minimizer_runs(grams.of(data, *units.stretch(places, units.gram)), width)
-                        ends = places - int(units.words)
-                        head = {"digest": row["digest"], "first": row["first"]}
-                        if crowded:
-                            both = [g.of(data, *units.stretch(places, units.size)).view(np.int64) for g in (grams, again)]
-                        for k in np.searchsorted(start, starts):
-                            s, n = int(start[k]), int(count[k])
-                            if crowded:
-                                out += [{"a": int(both[0][w]), "b": int(both[1][w]), **head, "window": w} for w in range(s, s + n)]
-                            else:
-                                out.append({"minimizer": int(minimizer[k]), **head, "start": s, "count": n, "core": int(core[k]) - s,
-                                            "packed": data[places[s]:ends[s + n + units.size - 1]]})
-                    if out:
-                        yield pa.RecordBatch.from_pylist(out, _arrow("a long, b long, digest binary, first long, window int" if crowded else SEGMENT))
-        return rows_of
+    # The join on the digest alone can share its shuffle of the texts with the last join below.
+    chosen = (rows.join(wanted, "__digest").where(F.coalesce(F.col(key).cast("long"), last) <= F.col("__first"))
+              .select("__digest", "__first", "__wanted", F.col(text).alias("__text")))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packed runs with their members; equal runs of a task's texts travel once."""
+        grams, held, size = GramHashes(), {}, 0
+
+        def segments() -> pa.RecordBatch:
+            columns = zip(*[(*run, members) for run, members in held.items()])
+            return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, SEGMENT)], schema=SEGMENT)
+
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                data, places = units.split(row["__text"])
+                hashes = grams.of(data, *units.stretch(places, units.gram))
+                ends = places - int(units.words)
+                for minimizer, start, count, core in chosen_runs(hashes, width, row["__wanted"]):
+                    run = (minimizer, count, core - start, data[places[start]:ends[start + count + units.size - 1]])
+                    size += 100 + len(run[3]) * (run not in held)
+                    held.setdefault(run, []).append({"digest": row["__digest"], "first": row["__first"], "start": start})
+                if size > HELD_BYTES:
+                    yield segments()
+                    held.clear()
+                    size = 0
+        if held:
+            yield segments()
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hand whole buckets to ``compare``, several at a time."""
@@ -193,13 +196,8 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
         if held and sum(map(len, held)):
             yield from compare(pa.Table.from_batches(held)).to_batches()
 
-    dealt = chosen.mapInArrow(packed(False), SEGMENT).repartition("minimizer").sortWithinPartitions("minimizer")
+    dealt = chosen.mapInArrow(packed, SEGMENT_DDL).repartition("minimizer").sortWithinPartitions("minimizer")
     spans = dealt.mapInArrow(buckets, SPANS)
-    if wanted.where(F.exists("wanted", lambda w: w["crowded"])).limit(1).count():
-        windows = chosen.mapInArrow(packed(True), "a long, b long, digest binary, first long, window int")
-        known = stored(windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("first").alias("least")).where("n > 1"), "known")
-        hit = (F.col("least") < F.col("first")) if earlier else (F.col("n") > 1)
-        spans = spans.union(windows.join(known, ["a", "b"]).where(hit).select("digest", "window", "window"))
     spans = spans.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("first_window", "last_window"))).alias("spans"))
     marks = texts.select("digest", "first", "copies").join(spans, "digest", "left")
     marks = marks.where("copies > 1 or spans is not null")
@@ -207,6 +205,24 @@ def repeated_windows(docs: DataFrame, text: str, key: str, units: Units,
     return rows.join(marks, "__digest", "left").drop("__digest")
 
 
+def chosen_runs(hashes: np.ndarray, width: int, wanted: list[dict]) -> Iterator[tuple[int, int, int, int]]:
+    """Minimizer, first window, number of windows and minimizer's place of the wanted runs.
+
+    A run of a crowded minimizer is cut anew by the least of the other grams in each window; equal
+    windows agree on that gram too.
+    """
+    runs = minimizer_runs(hashes, width)
+    for w, k in zip(wanted, np.searchsorted(runs[1], [w["start"] for w in wanted])):
+        minimizer, start, count, core = (int(c[k]) for c in runs)
+        if not w["crowded"]:
+            yield minimizer, start, count, core
+            continue
+        part = hashes[start:start + count + width - 1].copy()
+        part[part.view(np.int64) == minimizer] = LAST_GRAM
+        for other, first, n, place in zip(*(c.tolist() for c in minimizer_runs(part, width))):
+            yield minimizer if other == -1 else other, start + first, n, start + place
+
+
 def _arrow(ddl: str) -> pa.Schema:
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (part.split() for part in ddl.split(","))])
@@ -218,6 +234,23 @@ def spans_table(digests: list[bytes], first: np.ndarray, last: np.ndarray) -> pa
                                 schema=_arrow(SPANS))
 
 
+def member_spans(runs: pa.Table, flagged: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """Spans of the flagged windows of every member of every run.
+
+    ``flagged`` gets the place of windows among all windows of ``runs`` and the members' ``first``.
+    """
+    lists = runs["members"].combine_chunks()
+    sizes, members = np.diff(lists.offsets.to_numpy()), lists.flatten()
+    count = runs["count"].to_numpy().astype(np.int64)
+    begins = np.repeat(np.cumsum(count) - count, sizes)
+    windows = np.repeat(count, sizes)
+    owner = np.repeat(np.arange(len(members)), windows)
+    offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    first, start = (members.field(c).to_numpy() for c in ("first", "start"))
+    a, b = flag_spans(flagged(begins[owner] + offset, first[owner]), owner, offset)
+    return spans_table(members.field("digest").take(pa.array(owner[a])).to_pylist(), start[owner[a]] + offset[a], start[owner[b]] + offset[b])
+
+
 def flag_spans(flags: np.ndarray, owner: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ends of the stretches of flagged windows that follow each other in one run."""
     at = np.flatnonzero(flags)
