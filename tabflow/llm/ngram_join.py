@@ -2,10 +2,10 @@
 
 1. Texts with the same set of n-grams form one class; only one text of each goes on.
 2. MinHash signatures are cut into bands.  Their number and length follow from the
-   similarity and the recall wanted.  Classes that share a band's hash are candidates; each
-   is linked to the least of its bucket, so a bucket of n costs n rows, not n * n.
-3. Candidates that hang together are compared on their full n-gram sets, in blocks of
-   bounded size.  A block returns its members' numbers of links and which of them belong
+   similarity and the recall wanted.  Classes that share a band's hash are candidates.
+3. Candidates are dealt into blocks of bounded size, neighbours together, and compared on their
+   full n-gram sets where two blocks meet.  A class goes only to the meetings in which it has a
+   candidate.  A meeting returns its members' numbers of links and which of them belong
    together, never its pairs.
 
 Words are runs of characters between white space.  A text of fewer than n words has a single
@@ -32,7 +32,9 @@ NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 256
+#: Expected number of texts in a block, and of their characters together.
 BLOCK_SETS = 200
+BLOCK_CHARS = 8 << 20
 COMPARED_COLUMNS = 20_000
 CACHED_WORDS = 500_000
 
@@ -117,7 +119,7 @@ def common_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def compare_block(group: pd.DataFrame, similarity: float, n: int) -> pd.DataFrame:
-    """Links within a pair of blocks: for each member its number of similar documents in the
+    """Links in a meeting of two blocks: for each member its number of similar documents in the
     other block, and a member it is joined to (itself if it has no link).
     """
     words = WordHashes()
@@ -153,6 +155,31 @@ def compare_block(group: pd.DataFrame, similarity: float, n: int) -> pd.DataFram
     return pd.concat(rows)
 
 
+def meetings(sets: DataFrame, block_sets: int = BLOCK_SETS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(set_id, meetings) of the rows of ``sets`` (set_id, chars, bands) that share a band with another.
+
+    A meeting (i, j, side) compares the sets of block i with those of block j.  Two sets with a
+    common band meet exactly once.  A block holds sets whose neighbours have the same least band,
+    so a long chain of texts, each like the next only, costs in proportion to its length.
+    """
+    bands = sets.select("set_id", "chars", F.explode("bands").alias("band"))
+    # What is joined by band or label is written first, so that Spark can split a very common one over tasks.
+    shared = stored(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
+    buckets = stored(bands.join(shared, "band"), "buckets")
+    least = buckets.groupBy("set_id").agg(F.min("band").alias("label"))
+    near = stored(buckets.join(least, "set_id").groupBy("band").agg(F.min("label").alias("label")), "band-labels")
+    labels = stored(buckets.join(near, "band").groupBy("set_id").agg(F.min("label").alias("label"), F.max("chars").alias("chars")), "labels")
+    parts = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("chars") / block_chars))
+    sized = stored(labels.groupBy("label").agg(parts.alias("parts")), "label-sizes")
+    block = F.xxhash64("label", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    blocks = stored(labels.join(sized, "label").select("set_id", block.alias("block")), "blocks")
+    met = stored(buckets.join(blocks, "set_id").groupBy("band").agg(F.collect_set("block").alias("others")), "band-blocks")
+    others = buckets.join(met, "band").groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+    return others.join(blocks, "set_id").select("set_id", F.transform("others", lambda other: F.struct(
+        F.least("block", other).alias("i"), F.greatest("block", other).alias("j"),
+        (F.col("block") > other).cast("int").alias("side"))).alias("meetings"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY,
                     n: int = NGRAM, recall: float = RECALL, block_sets: int = BLOCK_SETS) -> DataFrame:
     """One row per row of ``docs``: ``key``, class_id and n_links.
@@ -161,27 +188,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     this similarity, and ``n_links`` the number of other documents linked to this one.
     """
     bands, rows = choose_bands(similarity, recall)
-    signed = stored(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("h"),
-                                signature(F.col(text), bands, rows, n).alias("s")).select("key", "h", "s.*"), "signatures")
-    sets = (signed.where(F.col("set_id").isNotNull()).groupBy("set_id")
-            .agg(F.count("*").alias("members"), F.min("key").alias("first"), F.min(F.struct("h", "key")).alias("one"), F.min("bands").alias("bands")))
-    buckets = sets.select("set_id", F.explode("bands").alias("band"))
-    least = buckets.groupBy("band").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = buckets.join(least, "band").select("a", F.col("set_id").alias("b"))
-    groups = connected_components(candidates)
-
-    # The text of one document of each candidate set, once for every pair of blocks it is in.
-    sized = groups.groupBy("root").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
-    chosen = (sets.join(groups, sets["set_id"] == groups["node"]).join(sized, "root")
-              .select("root", "blocks", "set_id", "members", F.col("one.h").alias("h"), F.col("one.key").alias("key")))
+    signed = stored(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("h"), F.length(text).alias("chars"),
+                                signature(F.col(text), bands, rows, n).alias("s")).select("key", "h", "chars", "s.*"), "signatures")
+    sets = stored(signed.where(F.col("set_id").isNotNull()).groupBy("set_id")
+                  .agg(F.count("*").alias("members"), F.min("key").alias("first"), F.min(F.struct("h", "key")).alias("one"),
+                       F.max("chars").alias("chars"), F.min("bands").alias("bands")), "ngram-sets")
+
+    # The text of one document of each candidate set, once for every meeting it takes part in.
+    chosen = (sets.join(meetings(sets, block_sets), "set_id")
+              .select("set_id", "members", "meetings", F.col("one.h").alias("h"), F.col("one.key").alias("key")))
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("h"), F.col(text).alias("text"))
     members = (texts.join(chosen, texts["h"].eqNullSafe(chosen["h"]) & texts["key"].eqNullSafe(chosen["key"]))
-               .select("root", "blocks", "set_id", "members", "text").dropDuplicates(["set_id"]))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(block, other).alias("i"), F.greatest(block, other).alias("j"), (block > other).cast("int").alias("side")))
-    placed = members.withColumn("m", F.explode(meetings)).select("root", "m.*", "set_id", "members", "text")
-    found = stored(placed.groupBy("root", "i", "j").applyInPandas(
+               .select("set_id", "members", "meetings", "text").dropDuplicates(["set_id"]))
+    placed = members.select(F.inline("meetings"), "set_id", "members", "text")
+    found = stored(placed.groupBy("i", "j").applyInPandas(
         lambda g: compare_block(g, similarity, n), "set_id binary, links long, joined binary"), "links")
 
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
