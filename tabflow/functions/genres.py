@@ -21,15 +21,32 @@ from pyspark.sql import functions as F
 UNKNOWN_GENRE = "Unknown"
 _MARKER = "~end of list~"
 _SCHEMA = "genres array<string>, end string"
+_LIST = r"^\s*\["
 _LIST_OF_RECORDS = r"^\s*\[\s*\{"
 _MEMBER_AFTER_LIST = r"""\]\s*,\s*["']"""
 
 
-def first_genre(genres: str | Column) -> Column:
-    text = F.col(genres) if isinstance(genres, str) else genres
+def _read_list(text: Column, start: str) -> tuple[Column, Column]:
+    """The elements of a genre list as texts, and whether the whole text is a list that starts so."""
     wrapped = F.concat(F.lit('{"genres":'), text, F.lit(f',"end":"{_MARKER}"}}'))
     read = F.from_json(wrapped, _SCHEMA, {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
-    name = F.from_json(F.get(read["genres"], F.lit(0)), "name variant")["name"]
-    ok = ((read["end"] == _MARKER) & text.rlike(_LIST_OF_RECORDS) & (F.schema_of_variant(name) == "STRING")
-          & (~text.rlike(_MEMBER_AFTER_LIST) | (F.size(F.json_object_keys(wrapped)) == 2)))
-    return F.when(F.coalesce(ok, F.lit(False)), F.variant_get(name, "$", "string")).otherwise(F.lit(UNKNOWN_GENRE))
+    whole = (read["end"] == _MARKER) & text.rlike(start) & (~text.rlike(_MEMBER_AFTER_LIST) | (F.size(F.json_object_keys(wrapped)) == 2))
+    return read["genres"], whole
+
+
+def _name(record: Column) -> Column:
+    """A record's ``name`` if that is a string, else null."""
+    name = F.from_json(record, "name variant")["name"]
+    return F.when(F.schema_of_variant(name) == "STRING", F.variant_get(name, "$", "string"))
+
+
+def first_genre(genres: str | Column) -> Column:
+    records, whole = _read_list(F.col(genres) if isinstance(genres, str) else genres, _LIST_OF_RECORDS)
+    return F.coalesce(F.when(whole, _name(F.get(records, F.lit(0)))), F.lit(UNKNOWN_GENRE))
+
+
+def genre_names(genres: str | Column) -> Column:
+    """The different names of all records of a genre list, in code point order; empty for any other text."""
+    records, whole = _read_list(F.col(genres) if isinstance(genres, str) else genres, _LIST)
+    names = F.array_sort(F.array_distinct(F.array_compact(F.transform(records, _name))))
+    return F.coalesce(F.when(whole, names), F.array().cast("array<string>"))

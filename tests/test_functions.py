@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tabflow.functions.dates import release_year
-from tabflow.functions.genres import first_genre
+from tabflow.functions.genres import first_genre, genre_names
 from tabflow.functions.labels import decode_class, encode_class, roi, roi_class
 
 
@@ -70,3 +70,10 @@ def test_probability_percent_rounds_half_up_on_the_product(spark):
     df = spark.createDataFrame([(0.285,), (0.125,), (0.5,)], "p double")
     got = [r[0] for r in df.select(F.round(F.col("p") * 100.0, 0).cast("int")).collect()]
     assert got == [28, 13, 50]
+
+
+def test_genre_names_of_whole_lists(spark):
+    cases = {"[{'name': 'War'}, {'name': 'Drama'}, {'name': 'War'}, 5, 'Opera', {'id': 1}, {'name': null}]": ["Drama", "War"],
+             '["Drama", {"name": " War"}]': [" War"], "[]": [], "{'name': 'War'}": [], "[{'name': 'War'}": [], None: [], "junk": []}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.names for r in df.select("t", genre_names("t").alias("names")).collect()} == cases
