@@ -81,7 +81,10 @@ def with_split_and_folds(spark: SparkSession, rows: DataFrame, keys: list[str])
 
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    prep = prepare_catalog_frame(spark, data_dir)
+    return prepared_training_set(spark, prepare_catalog_frame(spark, data_dir))
+
+
+def prepared_training_set(spark: SparkSession, prep: PreparedCatalog) -> TrainingSet:
     data = with_split_and_folds(spark, model_rows(prep), ROW_KEYS)
     prep.cleaned.unpersist()
     return TrainingSet(data, prep.genres, {"scaling": {k: list(v) for k, v in prep.moments.items()}, "medians": prep.medians})
