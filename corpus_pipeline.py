@@ -43,11 +43,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes that occur more than once; drop documents with nothing left.
+    """Cut strings of 200 bytes that an earlier document has too; drop documents with nothing left.
 
-    Where a cut divides a character, the rest of that character goes too.
+    The document with the least id keeps them, so the corpus loses no passage altogether.  Where a cut divides a character, the rest of that character goes too.
     """
-    cut = suffix_dedup.remove_repeated_strings(docs.select(*COLUMNS))
+    cut = suffix_dedup.remove_repeated_strings(docs.select(*COLUMNS), keep_first=True)
     text = F.try_validate_utf8(F.col("kept_bytes").cast("string"))
     whole = F.coalesce(text, F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit("")))
     return _with_text(cut, whole).where(F.length(F.trim("text")) > 0)

@@ -30,8 +30,8 @@ SAMPLE_ROWS = 3_000
 SAMPLE_CHARS = 20_000
 EPOCHS = 4
 CACHED_WORDS = 500_000
-#: Longer words are taken apart, as text without white space would otherwise be a single word.
-LONG_WORD = 64
+#: Shapes of longer words are worked out anew each time instead of being kept.
+CACHED_CHARS = 64
 MIN_SCORE = 0.5
 #: Beliefs before any count, as numbers of documents: of good documents, how many a labeller
 #: calls good and bad; of bad ones, how many it calls bad and good (each heuristic knows only
@@ -113,7 +113,9 @@ def posterior(patterns: np.ndarray, model: np.ndarray) -> np.ndarray:
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
-_PIECES = re.compile(r"[^\W\d_]+[\W\d_]*|[\W\d_]+")
+#: A run of letters with what follows it up to the next letter or white space, so that text
+#: written without spaces has words too.
+_WORDS = re.compile(r"[^\W\d_]++(?:[^\w\s]++|[\d_]++)*+|(?:[^\w\s]++|[\d_]++)++")
 
 
 def _length_class(letters: re.Match) -> str:
@@ -129,7 +131,7 @@ class WordShapes(dict):
 
     def __missing__(self, word: str) -> str:
         shape = _DIGITS.sub("0", _LETTERS.sub(_length_class, word))
-        if len(word) <= LONG_WORD:
+        if len(word) <= CACHED_CHARS:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = shape
@@ -139,14 +141,11 @@ class WordShapes(dict):
 def features(text: str | None, shapes: WordShapes) -> tuple[np.ndarray, np.ndarray]:
     """Hashed feature numbers of a text and their weights, of Euclidean length 1.
 
-    Features are word shapes, pairs of neighbouring shapes, and immediate repeats.  A word of
-    over ``LONG_WORD`` characters counts as its runs of letters, each with what follows it.
+    Features are word shapes, pairs of neighbouring shapes, and immediate repeats.
     """
-    words = (text or "").split()
+    words = _WORDS.findall(text or "")
     if not words:
         return np.empty(0, dtype=np.int64), np.empty(0)
-    if max(map(len, words)) > LONG_WORD:
-        words = [piece for word in words for piece in (_PIECES.findall(word) if len(word) > LONG_WORD else [word])]
     row = [shapes[w] for w in words]
     counts: dict = {}
     for key in row:

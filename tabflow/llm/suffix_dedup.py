@@ -112,78 +112,91 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
         common.write(lcp)
 
 
-def repeated_starts(rows: list[np.ndarray], buckets: np.ndarray, length: int) -> np.ndarray:
-    """For all symbols of all rows: whether a string of ``length`` from there occurs again in the bucket."""
+def equal_strings(rows: list[np.ndarray], buckets: np.ndarray, length: int) -> np.ndarray:
+    """For all symbols of all rows: a number that strings of ``length`` from there share if a bucket has them twice."""
     ends = np.cumsum([len(r) for r in rows])
     places, common = sorted_suffixes(np.concatenate(rows), ends)
     group = np.cumsum(common < length)  # neighbours that share the whole length
     real = np.flatnonzero(places < ends[-1])
     owner = np.searchsorted(ends, places[real], side="right")
-    _, which, counts = np.unique(group[real] * np.int64(buckets.max() + 1) + buckets[owner], return_inverse=True, return_counts=True)
-    flags = np.zeros(ends[-1], dtype=bool)
-    flags[places[real]] = counts[which] > 1
-    return flags
+    numbers = np.empty(ends[-1], dtype=np.int64)
+    numbers[places[real]] = np.unique(group[real] * np.int64(buckets.max() + 1) + buckets[owner], return_inverse=True)[1]
+    return numbers
 
 
-def repeated_bytes(runs: pa.Table, size: int = WINDOW_BYTES, gram: int = GRAM_BYTES) -> pa.Table:
-    """Spans of the windows that occur more than once in these buckets."""
+def window_numbers(runs: pa.Table, size: int, gram: int) -> np.ndarray:
+    """A number for every window of all runs, shared by equal windows of a bucket only."""
     minimizer, count, core = (runs[c].to_numpy() for c in ("minimizer", "count", "core"))
     bucket = np.cumsum(np.diff(minimizer, prepend=minimizer[:1]) != 0)
-    # Equal runs need no sorting: all their windows repeat.  One of them meets the others.
-    members: dict[tuple, list[int]] = {}
-    places = np.diff(runs["members"].combine_chunks().offsets.to_numpy())
-    for i, row in enumerate(zip(bucket.tolist(), core.tolist(), runs["packed"].to_pylist())):
-        members.setdefault(row, []).append(i)
-    distinct = list(members)
+    # Equal runs have the same windows, so one of them is sorted.  A run never repeats a window itself.
+    places: dict[tuple, int] = {}
+    which = np.array([places.setdefault(row, len(places)) for row in zip(bucket.tolist(), core.tolist(), runs["packed"].to_pylist())])
+    distinct = list(places)
     alone = np.bincount([b for b, _, _ in distinct], minlength=int(bucket[-1]) + 1) == 1
-    flags: list[np.ndarray | None] = [None] * len(runs)
-    batch: list[tuple] = []
+    windows = np.array([len(data) - size + 1 for _, _, data in distinct])
+    starts = np.cumsum(windows) - windows
+    numbers = np.arange(windows.sum())
+    used = len(numbers)
+    batch: list[int] = []
 
     def settle() -> None:
+        nonlocal used
         if not batch:
             return
         rows = []
-        for _, c, data in batch:
+        for k in batch:
+            _, c, data = distinct[k]
             text = np.frombuffer(data, dtype=np.uint8) + np.uint8(FIRST_BYTE)
             rows.append(np.concatenate([text[:c], np.array([CORE], np.uint8), text[c + gram:]]))
-        found = repeated_starts(rows, np.array([b for b, _, _ in batch]) - batch[0][0], size - gram + 1)
+        found = equal_strings(rows, np.array([distinct[k][0] for k in batch]) - distinct[batch[0]][0], size - gram + 1) + used
+        used = int(found.max()) + 1
         at = 0
-        for key, row in zip(batch, rows):
-            i = members[key][0]
-            flags[i] = found[at:at + count[i]]
+        for k, row in zip(batch, rows):
+            numbers[starts[k]:starts[k] + windows[k]] = found[at:at + windows[k]]
             at += len(row)
         batch.clear()
 
     symbols = 0
-    repeats = {key: sum(places[i] for i in rows) > 1 for key, rows in members.items()}
-    for k, key in enumerate(distinct):
-        if repeats[key]:
-            for i in members[key]:
-                flags[i] = np.ones(count[i], dtype=bool)
-        if not alone[key[0]]:
-            batch.append(key)
-            symbols += len(key[2]) - gram + 1
-        if symbols > BATCH_SYMBOLS and k + 1 < len(distinct) and distinct[k + 1][0] != key[0]:
+    for k, (b, _, data) in enumerate(distinct):
+        if not alone[b]:
+            batch.append(k)
+            symbols += len(data) - gram + 1
+        if symbols > BATCH_SYMBOLS and k + 1 < len(distinct) and distinct[k + 1][0] != b:
             settle()
             symbols = 0
     settle()
-    for key in distinct:
-        if repeats[key]:
-            flags[members[key][0]] = np.ones(count[members[key][0]], dtype=bool)
-    flat = np.concatenate([f if f is not None else np.zeros(n, dtype=bool) for f, n in zip(flags, count)])
-    return member_spans(runs, lambda window, _: flat[window])
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.unique(numbers[np.repeat(starts[which], count) + offset], return_inverse=True)[1]
+
+
+def repeated_bytes(runs: pa.Table, size: int = WINDOW_BYTES, gram: int = GRAM_BYTES, keep_first: bool = False) -> pa.Table:
+    """Spans of the windows that occur more than once in these buckets or, with ``keep_first``, in an earlier text."""
+    numbers, count = window_numbers(runs, size, gram), runs["count"].to_numpy()
+    members = runs["members"].combine_chunks()
+    ends = members.offsets.to_numpy()
+    if keep_first:
+        earliest = np.minimum.reduceat(members.flatten().field("first").to_numpy(), ends[:-1] - ends[0])
+        least = np.full(numbers.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, numbers, np.repeat(earliest, count))
+        return member_spans(runs, lambda window, first: least[numbers[window]] < first)
+    times = np.bincount(numbers, weights=np.repeat(np.diff(ends), count))
+    return member_spans(runs, lambda window, _: times[numbers[window]] > 1)
 
 
 def remove_repeated_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = WINDOW_BYTES,
-                            gram: int = GRAM_BYTES, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
+                            gram: int = GRAM_BYTES, crowded_runs: int = CROWDED_RUNS, keep_first: bool = False) -> DataFrame:
     """Each row of ``docs`` with n_bytes, removed_spans (start and end bytes) and kept_bytes.
 
-    The remaining bytes may cut a character in two, so they are binary.
+    The remaining bytes may cut a character in two, so they are binary.  With ``keep_first`` a
+    string goes only where a row with a smaller key has it too, so the corpus loses no text
+    altogether; rows without a key come last.
     """
     added = ("n_bytes", "removed_spans", "kept_bytes")
     marked = repeated_windows(docs.drop(*added), text, key, Units(words=False, size=size, gram=gram),
-                              lambda runs: repeated_bytes(runs, size, gram), earlier=False, crowded_runs=crowded_runs)
-    marked = marked.withColumn("__copied", F.coalesce(F.col("__copies") > 1, F.lit(False))).drop("__first", "__copies")
+                              lambda runs: repeated_bytes(runs, size, gram, keep_first), earlier=keep_first, crowded_runs=crowded_runs)
+    late = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)) > F.col("__first")
+    copied = F.coalesce(late if keep_first else F.col("__copies") > 1, F.lit(False))
+    marked = marked.withColumn("__copied", copied).drop("__first", "__copies")
     names = [c for c in marked.columns if c not in ("__copied", "__spans")]
     schema = StructType([*[marked.schema[c] for c in names], StructField("n_bytes", LongType()),
                          StructField("removed_spans", ArrayType(ArrayType(LongType()))), StructField("kept_bytes", BinaryType())])

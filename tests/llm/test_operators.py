@@ -99,6 +99,19 @@ def test_repeated_strings_equal_brute_force(docs, texts, crowded_runs):
         assert sum(b - a for a, b in r.removed_spans) == len(gone)
 
 
+@pytest.mark.parametrize("crowded_runs", [20_000, 1])
+def test_first_copies_of_strings_stay(docs, texts, crowded_runs):
+    data = [(t or "").encode() for t in texts]
+    least = {}
+    for i, d in enumerate(data):
+        for k in range(len(d) - 199):
+            least.setdefault(d[k:k + 200], i)
+    out = {r.doc_id: r for r in suffix_dedup.remove_repeated_strings(docs, crowded_runs=crowded_runs, keep_first=True).collect()}
+    for i, d in enumerate(data):
+        gone = {j for k in range(len(d) - 199) if least[d[k:k + 200]] < i for j in range(k, k + 200)}
+        assert bytes(out[i].kept_bytes) == bytes(b for j, b in enumerate(d) if j not in gone)
+
+
 def test_fingerprints(spark):
     base = [f"w{i}" for i in range(400)]
     swapped = base[200:] + base[:200]
@@ -200,7 +213,7 @@ def test_quality_features_cover_long_words():
     start = "語" * 70
     ids = [set(quality_classifier.features(start + end, shapes)[0].tolist()) for end in ("", "。語語。", "$$$a$$$b")]
     assert ids[0] != ids[1] != ids[2] != ids[0]
-    assert max(map(len, shapes)) <= quality_classifier.LONG_WORD
+    assert max(map(len, shapes)) <= quality_classifier.CACHED_CHARS
     as_words, as_one = (quality_classifier.features(gap.join(["語語語。"] * 40), shapes) for gap in (" ", ""))
     assert as_words[0].tolist() == as_one[0].tolist() and as_words[1].tolist() == as_one[1].tolist()
 
