@@ -3,7 +3,7 @@
 Reports are small DataFrames built by one or two aggregates over the input:
 whole-table statistics use a single ``agg`` whose one-row result is turned
 into report rows with ``inline``; per-value counts (distinct values and the
-most frequent value) unpivot the text columns and group by (column, value),
+most frequent value) unpivot the text columns and group by (column, digest),
 which aggregates map-side first, so a hot value does not land whole in one
 task.  Quantiles are exact (see ``operators.quantiles``) unless asked for
 approximately.
@@ -18,6 +18,9 @@ from pyspark.sql.types import NumericType, StringType
 from tabflow.functions.numeric import as_double, is_missing
 from tabflow.operators.quantiles import approx_quantiles, exact_quantiles
 
+#: How much of each value travels with its count, to find where the smallest of the most frequent starts.
+HEAD_CHARS = 16
+
 
 def _r2(c):
     return F.round(c, 2)
@@ -92,23 +95,28 @@ def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = Fals
     return df.agg(*exprs).select(F.inline(F.array(*rows)))
 
 
-def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, cnt) for every non-null value of the text columns."""
+def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
+    """column_name, count, distinct, top (ties to the smallest value), freq.
+
+    Values are counted by digest, so long texts are not shuffled.  Only the values that start
+    like the winner are then counted by their whole text, which settles ties exactly.
+    """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in columns])
-    long = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
-
-
-def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
-    """column_name, count, distinct, top (ties to the smallest value), freq."""
-    counts = value_counts_long(df, columns)
+    long = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+            .withColumn("head", F.substring("value", 1, HEAD_CHARS)))
+    counts = (long.groupBy("column_name", F.unhex(F.sha2("value", 256)).alias("digest"))
+              .agg(F.count("*").alias("cnt"), F.min("head").alias("head")))
     per_col = counts.groupBy("column_name").agg(
-        F.sum("cnt").alias("count"), F.count("*").alias("distinct"),
-        F.min_by("value", F.struct((-F.col("cnt")).alias("k"), F.col("value").alias("v"))).alias("top"),
-        F.max("cnt").alias("freq"))
+        F.sum("cnt").alias("count"), F.count("*").alias("distinct"), F.max("cnt").alias("freq"),
+        F.min(F.struct((-F.col("cnt")).alias("k"), "head"))["head"].alias("head"))
+    # One row for each column, so both broadcasts stay small.
+    close = (long.join(F.broadcast(per_col.select("column_name", "head")), ["column_name", "head"])
+             .groupBy("column_name", "value").agg(F.count("*").alias("cnt")))
+    top = close.groupBy("column_name").agg(
+        F.min(F.struct((-F.col("cnt")).alias("k"), "value"))["value"].alias("top"))
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "pos int, column_name string")
-    return (F.broadcast(names).join(per_col, "column_name", "left")
+    return (names.join(F.broadcast(per_col), "column_name", "left").join(F.broadcast(top), "column_name", "left")
             .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                     F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"), "top",
                     F.coalesce("freq", F.lit(0)).cast("long").alias("freq")))

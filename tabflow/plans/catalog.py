@@ -31,7 +31,7 @@ from tabflow.functions.dates import release_year
 from tabflow.functions.genres import UNKNOWN_GENRE, first_genre
 from tabflow.functions.labels import roi, roi_class, roi_code
 from tabflow.operators.encode import one_hot_map, vocabulary
-from tabflow.operators.impute import fill_missing, fit_medians
+from tabflow.operators.impute import fill_missing, fit_approx_medians, fit_medians
 from tabflow.operators.outliers import Fence, any_outlier, drop_outliers, fit_approx_fences, fit_fences
 from tabflow.operators.scale import drift_rows, fit_moments, standardize
 from tabflow.session import fresh_path
@@ -137,12 +137,15 @@ class PreparedCatalog:
     full: DataFrame = field(repr=False, default=None)
 
 
-def prepare(raw: DataFrame, approximate_fences: bool = False, scale: bool = True) -> PreparedCatalog:
-    """Run the catalog path on a raw catalog DataFrame."""
+def prepare(raw: DataFrame, approximate: bool = False, scale: bool = True) -> PreparedCatalog:
+    """Run the catalog path on a raw catalog DataFrame.
+
+    With ``approximate``, medians and fences each take one pass and have a bounded rank error.
+    """
     selected = select_required(raw)
-    medians = fit_medians(positive_money(selected), IMPUTED)
+    medians = (fit_approx_medians if approximate else fit_medians)(positive_money(selected), IMPUTED)
     cleaned = cleaned_stage(selected, medians)
-    fences = fit_approx_fences(cleaned, FENCED) if approximate_fences else fit_fences(cleaned, FENCED)
+    fences = (fit_approx_fences if approximate else fit_fences)(cleaned, FENCED)
     kept = drop_outliers(cleaned, fences)
     genres = vocabulary(kept, "genre")
     moments = fit_moments(kept, SCALED) if scale else {}
@@ -306,8 +309,8 @@ def model_input_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog outlier removal with one-pass approximate quartile fences."""
-    return prepare_catalog_frame(spark, data_dir, approximate_fences=True).frame
+    """Catalog outlier removal with one-pass approximate medians and quartile fences."""
+    return prepare_catalog_frame(spark, data_dir, approximate=True).frame
 
 
 # DuckDB statements of what the catalog queries return, built on the stage

@@ -203,13 +203,19 @@ def grid_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir``'s catalog is kept."""
+    """Where the model trained on ``data_dir``'s catalog is kept.
+
+    The name follows from the path, size and time of every file of the table, be it one file or
+    a folder, so a changed catalog gets a model of its own.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/film_catalog.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    key = f"{fs.makeQualified(path).toString()}|{status.getLen()}|{status.getModificationTime()}"
-    return work_path(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:16])
+    files, listed = [], fs.listFiles(path, True)
+    while listed.hasNext():
+        file = listed.next()
+        files.append(f"{file.getPath().toString()}|{file.getLen()}|{file.getModificationTime()}")
+    return work_path(spark, "models", hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -58,3 +58,11 @@ def test_approx_iqr_filter_keeps_prepared_shape(spark, sf_small):
     assert approx.columns == exact.columns
     n_exact, n_approx = exact.count(), approx.count()
     assert abs(n_exact - n_approx) <= 0.05 * n_exact
+
+
+def test_approximate_path_fits_nothing_exactly(spark, sf_tiny, monkeypatch):
+    def refuse(*args, **kw):
+        raise AssertionError("exact statistics were fitted")
+    monkeypatch.setattr(catalog, "fit_medians", refuse)
+    monkeypatch.setattr(catalog, "fit_fences", refuse)
+    assert catalog.approx_iqr_filter(spark, sf_tiny).count() > 0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.models import BalancedClassifier, featurize, full_pipeline, load_model
-from tabflow.plans import forecast, training_file
+from tabflow.plans import forecast, training, training_file
 
 GENRES = ["Drama", "drama", "War"]
 
@@ -90,3 +90,12 @@ def test_exchange_uses_every_value_once_and_finds_what_matters(spark, training_c
     assert found == forecast.importance(rows.repartition(7, F.rand(3)), model, keys)
     assert [r[0] for r in found] == [1, 2, 3, 4, 5] and found[0][1] == "rating" and found[0][4] > 0.4
     assert all(math.isclose(whole - after, drop) for _, _, whole, after, drop in found)
+
+
+def test_changed_catalog_gets_its_own_model(spark, tmp_path):
+    add = lambda n: spark.range(n).coalesce(1).write.mode("append").parquet(str(tmp_path / "film_catalog.parquet"))
+    add(3)
+    first = training.model_store(spark, str(tmp_path))
+    assert training.model_store(spark, f"{tmp_path}/") == first
+    add(3)
+    assert training.model_store(spark, str(tmp_path)) != first
