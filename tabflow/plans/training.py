@@ -2,8 +2,9 @@
 
 The prepared catalog (see ``plans.catalog``) gets a seeded, stratified
 80/20 split and five stratified folds over its training rows.  That table
-is checkpointed into the shared folder - cutting the preparation lineage so
-a lost executor does not replay it - and kept in memory for the many fits.
+is dealt evenly over the cluster, checkpointed into the shared folder - cutting
+the preparation lineage so a lost executor does not replay it - and kept in
+memory for the many fits.
 
 The winner is saved as one ``PipelineModel`` (featurizer with its genre
 order, then the classifier) plus metadata with the feature names, class
@@ -38,6 +39,7 @@ SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
 PARALLELISM = 4
+ROWS_PER_TASK = 250_000
 
 
 @dataclass
@@ -71,13 +73,23 @@ def split_rows(prep: PreparedCatalog) -> DataFrame:
     return stratified_split(model_rows(prep), "label", TEST_FRACTION, SEED, keys=ROW_KEYS)
 
 
+def spread(rows: DataFrame, count: int, keys: list[str]) -> DataFrame:
+    """Rows in equal parts, one for each core at least, in an order that repeats.
+
+    Ranking leaves rows in few, uneven parts, and every pass of every fit would last as long as the largest.
+    """
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_TASK))
+    return rows.repartition(parts).sortWithinPartitions(*keys)
+
+
 def with_split_and_folds(spark: SparkSession, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows with their split and, in the training split, their fold; checkpointed and cached for the many fits."""
     checkpoint_root(spark)
     split = stratified_split(rows, "label", TEST_FRACTION, SEED, keys=keys)
     train = stratified_folds(split.where(F.col("split") == "train"), "label", FOLDS, SEED, keys=keys)
     test = split.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    return train.unionByName(test).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(train.unionByName(test), rows.count(), keys)
+    return data.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

@@ -108,3 +108,12 @@ def test_model_quality_trend_over_runs(spark, tmp_path):
     got = {r.run_id: r for r in evaluation.model_quality_trend(spark, str(tmp_path)).collect()}
     assert (got[7].run_order, got[7].f1, got[7].change) == (1, 1.0, None)
     assert got[3].run_order == 2 and got[3].change == round(got[3].f1 - 1.0, 4) and got[3].f1 < 1.0
+
+
+def test_training_rows_are_dealt_evenly(spark):
+    from tabflow.plans.training import with_split_and_folds
+    # Made-up films, nearly all of one class.
+    rows = spark.range(4000).select(F.col("id").alias("film_id"), (F.col("id") % 100 == 0).cast("int").alias("label"))
+    data = with_split_and_folds(spark, rows, ["film_id"])
+    sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) >= spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
