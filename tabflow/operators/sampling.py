@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 DEFAULT_SEED = 42
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 100_000
 MAX_BUCKET_BITS = 16
 
 

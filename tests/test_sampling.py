@@ -58,3 +58,12 @@ def test_balanced_weights_example():
     w = balanced_weights({0: 2, 1: 3, 2: 5})
     assert [round(w[c], 4) for c in (0, 1, 2)] == [1.6667, 1.1111, 0.6667]
     assert abs(sum(w[c] * n for c, n in {0: 2, 1: 3, 2: 5}.items()) - 10) < 1e-9
+
+
+def test_a_large_class_is_ranked_by_several_tasks(spark):
+    df = spark.range(250_000).select("id", F.lit(0).alias("label"))
+    ranked = class_rank(df, "label", 42, "split").withColumn("part", F.shiftrightunsigned(F.xxhash64(F.lit("42:split"), "id", "label"), 62))
+    found = ranked.groupBy("part").agg(F.min("_rank").alias("least"), F.max("_rank").alias("most"), F.count("*").alias("n")).orderBy("part").collect()
+    assert sum(r.n for r in found) == 250_000 and len(found) == 4 and all(r.most - r.least + 1 == r.n for r in found)
+    # Places of earlier buckets are joined on, so no task ranks the whole class.
+    assert "Join" in ranked._jdf.queryExecution().optimizedPlan().toString() and ranked.agg(F.count_distinct("_rank")).first()[0] == 250_000
