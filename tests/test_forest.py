@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators import models
-from tabflow.operators.forest import best_splits
+from tabflow.operators.forest import best_splits, forest_candidates
 from tabflow.operators.models import BalancedClassifier, featurize, grid_search
 
 GENRES = ["Action", "Drama"]
@@ -69,3 +69,19 @@ def test_grid_search_grows_one_forest_per_fold(films, monkeypatch):
     found, maps = grid_search(films, 6, "Random Forest")
     assert len(maps) == len(found.avgMetrics) == 4 and len(fits) == 6 and fits[:5] == [(200, 10)] * 5
     assert all(score > 0.8 for score in found.avgMetrics)
+
+
+def test_candidates_read_off_grown_trees_predict_as_models_of_their_own(films):
+    grown = BalancedClassifier(family="Random Forest", numTrees=7, maxDepth=5, numFeatures=6, asGrown=True).fit(films)
+    settings = [(3, 2), (7, 2), (3, 5), (7, 5)]
+    counts = lambda rows, *by: {tuple(r) for r in rows.groupBy(*by, "label", F.col("prediction").cast("int")).count().collect()}
+    found = counts(forest_candidates(films, grown, settings), "candidate")
+    own = {(i, *r) for i, (trees, depth) in enumerate(settings) for r in counts(forest(films, trees, depth).transform(films))}
+    assert found == own and len({r[1:] for r in own}) > 9
+
+
+def test_grid_search_makes_a_model_of_the_chosen_forest_only(films, monkeypatch):
+    made, make = [], models.as_model
+    monkeypatch.setattr(models, "as_model", lambda *args: made.append(args) or make(*args))
+    found, _ = grid_search(films, 6, "Random Forest")
+    assert len(made) == 1 and found.bestModel.numClasses == 3
